@@ -77,7 +77,7 @@ def group_positions(df: DataFrame, group: list[str], order: list, pos_col: str =
     out = joined.withColumn(pos_col, F.col("_rowid") - F.col("_first") + F.col("_before") + 1)
     if size_col:
         out = out.withColumn(size_col, F.col("_total"))
-    return out.drop("_rowid", "_part", "_first", "_before", "_total", "_n")
+    return out.drop("_rowid", "_part", "_first", "_before", "_total")
 
 
 def dense_index(df: DataFrame, order: list, index_col: str = "idx") -> DataFrame:

@@ -31,3 +31,27 @@ def cleaned(spark: SparkSession, data_dir: str, preset: str,
     """The merged table cleaned by one rule set (``script`` or ``app``)."""
     t = core_tables(spark, data_dir)
     return clean_interactions(t["ratings"], t["readers"], t["books"], preset, current_year, seed)
+
+
+def interaction_rows(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    """``(user_id, isbn, book_rating, book_title, book_author)`` of merged rows.
+
+    Only the columns recommenders need: titles (and authors) in the preset's
+    form, without the age statistics that full cleaning computes.
+    """
+    from pyspark.sql import functions as F
+
+    from bookrank.operators.cleaning import UNKNOWN_AUTHOR, normalize_book_text, repair_shifted_books
+
+    t = core_tables(spark, data_dir)
+    books = t["books"].select("isbn", "book_title", "book_author", "year_of_publication")
+    if preset == "script":
+        books = normalize_book_text(books, ("book_title", "book_author"))
+    elif preset == "app":
+        books = repair_shifted_books(books.withColumns({"publisher": F.lit(None).cast("string")}))
+    else:
+        raise ValueError(f"unknown preset {preset!r}")
+    books = books.select("isbn", "book_title",
+                         F.coalesce("book_author", F.lit(UNKNOWN_AUTHOR)).alias("book_author"))
+    return (t["ratings"].join(t["readers"].select("user_id"), "user_id").join(books, "isbn")
+            .select("user_id", "isbn", "book_rating", "book_title", "book_author"))
