@@ -84,3 +84,28 @@ def dense_index(df: DataFrame, order: list, index_col: str = "idx") -> DataFrame
     """Number distinct rows ``0..n-1`` in ``order`` (a distributed label encoder)."""
     return (group_positions(df, [], order, pos_col="_pos", size_col=None)
             .withColumn(index_col, (F.col("_pos") - 1).cast("int")).drop("_pos"))
+
+
+def running_max_before(df: DataFrame, order: list, value: str, out_col: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """For each row, the greatest ``value`` among rows strictly earlier in ``order`` (null for the first).
+
+    A running maximum over one global order, computed without a single-task
+    window: rows are range-partitioned on ``order``, each range gets a running
+    maximum of its own, and the maxima of all earlier ranges (one row per
+    range) are folded in. The numbered rows are checkpointed so that a retried
+    task sees the same ranges.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = _cols(order)
+    numbered = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                .withColumn("_rowid", F.monotonically_increasing_id()))
+    numbered = reliable_checkpoint(numbered).withColumn("_part", F.shiftrightunsigned("_rowid", 33))
+    ranges = numbered.groupBy("_part").agg(F.max(value).alias("_range_max"))
+    earlier = ranges.withColumn(
+        "_before_range", F.max("_range_max").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    within = Window.partitionBy("_part").orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+    return (numbered.join(earlier.select("_part", "_before_range"), "_part")
+            .withColumn(out_col, F.greatest(F.max(value).over(within), F.col("_before_range")))
+            .drop("_rowid", "_part", "_before_range"))
