@@ -131,11 +131,9 @@ def first_edition_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_EDITION_PER_TITLE_SQL = """
-SELECT book_title, min(isbn) AS isbn,
-       arg_min(book_author, isbn) AS book_author,
-       arg_min(year_of_publication, isbn) AS year_of_publication,
-       arg_min(publisher, isbn) AS publisher, count(*) AS n_editions
-FROM books GROUP BY book_title
+SELECT book_title, isbn, book_author, year_of_publication, publisher, n_editions FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_title ORDER BY isbn) AS rn,
+         count(*) OVER (PARTITION BY book_title) AS n_editions FROM books) WHERE rn = 1
 """
 
 

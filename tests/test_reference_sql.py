@@ -1,0 +1,100 @@
+"""Every job with a SQL statement of its result is compared with DuckDB on real tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from bookrank.plans import cleaning_jobs as cj
+from bookrank.plans import evaluation_jobs as ej
+from bookrank.plans import ingest_jobs as ing
+from bookrank.plans import interaction_jobs as ij
+from bookrank.plans import popularity_jobs as pj
+from bookrank.plans import profile_jobs as prof
+from bookrank.plans import similarity_jobs as sj
+from bookrank.streaming import daily_changes, popular_books, rating_state
+from tests.conftest import duck_for
+from tests.helpers import assert_same_rows
+
+CASES = [
+    (pj.popular_books_script, pj.POPULAR_BOOKS_SCRIPT_SQL),
+    (pj.popular_books_app, pj.POPULAR_BOOKS_APP_SQL),
+    (cj.normalize_book_text, cj.NORMALIZE_BOOK_TEXT_SQL),
+    (cj.reader_country_script, cj.READER_COUNTRY_SCRIPT_SQL),
+    (cj.reader_country_app, cj.READER_COUNTRY_APP_SQL),
+    (cj.repair_shifted_books, cj.REPAIR_SHIFTED_BOOKS_SQL),
+    (cj.clean_publication_year, cj.CLEAN_PUBLICATION_YEAR_SQL),
+    (cj.clean_reader_age, cj.CLEAN_READER_AGE_SQL),
+    (cj.age_outliers, cj.AGE_OUTLIERS_SQL),
+    (cj.invalid_year_rows, cj.INVALID_YEAR_ROWS_SQL),
+    (cj.fill_book_placeholders, cj.FILL_BOOK_PLACEHOLDERS_SQL),
+    (cj.first_edition_per_title, cj.FIRST_EDITION_PER_TITLE_SQL),
+    (cj.orphan_ratings, cj.ORPHAN_RATINGS_SQL),
+    (prof.table_overview, prof.TABLE_OVERVIEW_SQL),
+    (prof.column_info, prof.COLUMN_INFO_SQL),
+    (prof.missing_values, prof.MISSING_VALUES_SQL),
+    (prof.distinct_values, prof.DISTINCT_VALUES_SQL),
+    (prof.duplicate_rows, prof.DUPLICATE_ROWS_SQL),
+    (prof.ratings_per_user, prof.RATINGS_PER_USER_SQL),
+    (prof.age_summary, prof.AGE_SUMMARY_SQL),
+    (prof.age_box_stats, prof.AGE_BOX_STATS_SQL),
+    (prof.age_value_counts, prof.AGE_VALUE_COUNTS_SQL),
+    (prof.year_value_counts, prof.YEAR_VALUE_COUNTS_SQL),
+    (prof.rating_distribution, prof.RATING_DISTRIBUTION_SQL),
+    (prof.cleaning_counts, prof.CLEANING_COUNTS_SQL),
+    (prof.top_authors, prof.TOP_AUTHORS_SQL),
+    (prof.top_publishers, prof.TOP_PUBLISHERS_SQL),
+    (prof.top_countries_share, prof.TOP_COUNTRIES_SHARE_SQL),
+    (prof.title_author_stats, prof.TITLE_AUTHOR_STATS_SQL),
+    (prof.most_rated_title_author, prof.MOST_RATED_TITLE_AUTHOR_SQL),
+    (prof.title_group_stats, prof.TITLE_GROUP_STATS_SQL),
+    (prof.year_histogram, prof.YEAR_HISTOGRAM_SQL),
+    (ij.active_core, ij.ACTIVE_CORE_SQL),
+    (ij.users_with_distinct_titles, ij.USERS_WITH_DISTINCT_TITLES_SQL),
+    (ij.interaction_strength, ij.INTERACTION_STRENGTH_SQL),
+    (ij.rating_matrix_cells, ij.RATING_MATRIX_CELLS_SQL),
+    (ij.matrix_shape, ij.MATRIX_SHAPE_SQL),
+    (ij.encode_titles, ij.ENCODE_TITLES_SQL),
+    (ij.user_history, ij.USER_HISTORY_SQL),
+    (ij.unseen_items, ij.UNSEEN_ITEMS_SQL),
+    (sj.item_similarity_pairs, sj.ITEM_SIMILARITY_PAIRS_SQL),
+    (sj.item_cosine_recommendations, sj.ITEM_COSINE_RECOMMENDATIONS_SQL),
+    (sj.item_knn_recommendations, sj.ITEM_KNN_RECOMMENDATIONS_SQL),
+    (sj.similarity_among_titles, sj.SIMILARITY_AMONG_TITLES_SQL),
+    (ej.hits_at_k, ej.HITS_AT_K_SQL),
+    (ej.recall_at_k_popularity, ej.RECALL_AT_K_POPULARITY_SQL),
+    (ing.apply_rating_updates, ing.APPLY_RATING_UPDATES_SQL),
+    (rating_state.streaming_rating_state, rating_state.STREAMING_RATING_STATE_SQL),
+    (popular_books.streaming_popular_books, popular_books.STREAMING_POPULAR_BOOKS_SQL),
+    (daily_changes.streaming_daily_rating_changes, daily_changes.STREAMING_DAILY_RATING_CHANGES_SQL),
+]
+
+
+def _check(spark, folder, job, sql):
+    df = job(spark, folder)
+    got = df.collect()
+    res = duck_for(folder).execute(sql)
+    assert df.columns == [c[0] for c in res.description]
+    assert_same_rows(got, res.fetchall())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, job, sql):
+    _check(spark, sf001, job, sql)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "popular_books_app", "repair_shifted_books", "reader_country_script", "reader_country_app",
+    "orphan_ratings", "duplicate_rows", "missing_values", "title_author_stats", "interaction_strength",
+    "apply_rating_updates", "encode_titles", "first_edition_per_title", "age_box_stats"}]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
+    _check(spark, odd_dir, job, sql)
+
+
+def test_core_jobs_on_lower_thresholds(spark, sf001):
+    """At sf0.01 the default cores are empty; lower thresholds exercise the similarity path."""
+    from bookrank.plans.interaction_jobs import app_core_rows
+    core = app_core_rows(spark, sf001, min_user=60, min_title=8)
+    assert core.count() > 0
