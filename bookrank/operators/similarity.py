@@ -73,3 +73,43 @@ def pad_with_first(directed: DataFrame, items: DataFrame, item: str, k: int) ->
              .withColumn("similarity", F.lit(0.0)))
     return (directed.unionByName(zeros).groupBy("item", "neighbor")
             .agg(F.max("similarity").alias("similarity")))
+
+
+def exact_pair_cosine(cells: DataFrame, pairs: DataFrame, item: str, user: str, value: str = "value") -> DataFrame:
+    """Exact cosine of given ``(item_a, item_b)`` pairs (pairs without a shared user get 0)."""
+    a = cells.select(F.col(item).alias("item_a"), F.col(user).alias("_u"), F.col(value).alias("_va"))
+    b = cells.select(F.col(item).alias("item_b"), F.col(user).alias("_u"), F.col(value).alias("_vb"))
+    dots = (pairs.select("item_a", "item_b").join(a, "item_a").join(b, ["item_b", "_u"])
+            .groupBy("item_a", "item_b").agg(F.sum(F.col("_va") * F.col("_vb")).alias("_dot")))
+    norms = item_norms(cells, item, value)
+    return (pairs.select("item_a", "item_b").join(dots, ["item_a", "item_b"], "left")
+            .join(norms.select(F.col(item).alias("item_a"), F.col("_norm").alias("_na")), "item_a")
+            .join(norms.select(F.col(item).alias("item_b"), F.col("_norm").alias("_nb")), "item_b")
+            .select("item_a", "item_b",
+                    (F.coalesce("_dot", F.lit(0.0)) / (F.col("_na") * F.col("_nb"))).alias("similarity")))
+
+
+def approximate_neighbors(cells: DataFrame, item: str, user: str, k: int, sample_fraction: float = 0.6,
+                          oversample: int = 8, seed: int = 42) -> DataFrame:
+    """Approximate top-``k`` positive-cosine neighbours per item, with exact similarities.
+
+    Candidates come from a co-rating search over a seeded sample of users
+    (a hash of the user id, so the sample is the same on every run and
+    layout): each item keeps its ``oversample * k`` best candidates by the
+    sampled cosine. Every candidate is then rescored exactly over all users,
+    so the pair search (the quadratic part) runs on the sample while returned
+    similarities and their order are exact. Recall is below 1 only when a
+    true neighbour shares no sampled user or ranks outside the candidates.
+    """
+    from bookrank.functions.keys import seeded_hash
+
+    threshold = int(sample_fraction * 10_000)
+    sampled = cells.where(F.pmod(seeded_hash(seed, user), F.lit(10_000)) < threshold)
+    rough = both_directions(cosine_pairs(sampled, item, user, value="value"))
+    candidates = top_k_per_key(rough, ["item"], [F.col("similarity").desc(), F.col("neighbor").asc()],
+                               oversample * k)
+    pairs = candidates.select(F.col("item").alias("item_a"), F.col("neighbor").alias("item_b"))
+    exact = exact_pair_cosine(cells, pairs, item, user)
+    directed = exact.where(F.col("similarity") > 0).select(
+        F.col("item_a").alias("item"), F.col("item_b").alias("neighbor"), "similarity")
+    return nearest_neighbors(directed, k)

@@ -213,3 +213,18 @@ def test_top_k_unseen_by_global_rank(spark):
         seen = {t for uu, t in train if uu == u}
         want = [t for t in order if t not in seen][:4]
         assert [r.book_title for r in sorted((r for r in got if r.user_id == u), key=lambda r: r.rank)] == want
+
+
+def test_approximate_neighbors_exact_scores_and_recall(spark):
+    rnd = random.Random(5)
+    cells = sorted({(f"t{rnd.randint(1, 40):02d}", rnd.randint(1, 150)) for _ in range(2500)})
+    df = spark.createDataFrame([(t, u, float(rnd.randint(1, 10))) for t, u in cells],
+                               "book_title string, user_id bigint, value double")
+    exact = {(r.item, r.neighbor): r.similarity for r in sim.nearest_neighbors(
+        sim.both_directions(sim.cosine_pairs(df, "book_title", "user_id")), 5).collect()}
+    all_pairs = {(r.item, r.neighbor): r.similarity for r in
+                 sim.both_directions(sim.cosine_pairs(df, "book_title", "user_id")).collect()}
+    approx = sim.approximate_neighbors(df, "book_title", "user_id", 5).collect()
+    for r in approx:
+        assert r.item != r.neighbor and math.isclose(r.similarity, all_pairs[(r.item, r.neighbor)], rel_tol=1e-9)
+    assert sum((r.item, r.neighbor) in exact for r in approx) >= 0.9 * len(exact)
