@@ -28,9 +28,10 @@ def _matrix(spark, seed=0, users=40, items=25, density=0.3):
     return a, spark.createDataFrame(rows, "user_id bigint, book_title string, strength double")
 
 
-@pytest.mark.parametrize("dense_items", [4000, 0], ids=["gram", "lanczos"])
-def test_svd_matches_numpy(spark, dense_items):
-    a, pairs = _matrix(spark)
+@pytest.mark.parametrize("dense_items,users,items", [(4000, 40, 25), (0, 40, 25), (20, 15, 40)],
+                         ids=["item_gram", "lanczos", "user_gram"])
+def test_svd_matches_numpy(spark, dense_items, users, items):
+    a, pairs = _matrix(spark, users=users, items=items)
     present_items = sorted({r.book_title for r in pairs.select("book_title").distinct().collect()})
     cols = [int(t[1:]) for t in present_items]
     a = a[:, cols]
