@@ -103,24 +103,75 @@ DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     for t, k in _KEYS.items())
 
 
+MERGED_COLUMNS = ["user_id", "location", "age", "isbn", "book_rating", "book_title", "book_author",
+                  "year_of_publication", "publisher", "image_url_s", "image_url_m", "image_url_l"]
+
+
+def _unique_key(df: DataFrame, key: str) -> bool:
+    return df.groupBy(key).count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def merged_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the raw merged rows: type, nulls, null share, distinct values; plus duplicates."""
-    merged = merged_rows(spark, data_dir).select(
-        "user_id", "location", "age", "isbn", "book_rating", "book_title", "book_author",
-        "year_of_publication", "publisher", "image_url_s", "image_url_m", "image_url_l").cache()
-    cols = merged.columns
-    types = {c: f.dataType.simpleString() for c, f in zip(cols, merged.schema.fields)}
-    nulls = pf.missing_values({"m": merged}).select("column_name", "nulls")
-    distinct = pf.distinct_values({"m": merged}).select("column_name", F.col("n_distinct").alias("distinct_values"))
+    """Per column of the raw merged rows: type, nulls, null share, distinct values; plus duplicates.
+
+    With readers and books unique by key, a merged row is its rating row plus
+    columns that depend only on the reader or the book. So the profile never
+    builds the wide join: rating columns are profiled on the matched rating
+    rows, reader and book columns on the (small) dimension rows weighted by
+    how many matched ratings each has, and duplicate merged rows are
+    duplicate matched rating rows. Without unique keys it profiles the join.
+    """
+    t = core_tables(spark, data_dir)
+    ratings, readers, books = t["ratings"], t["readers"], t["books"]
+    if not (_unique_key(readers, "user_id") and _unique_key(books, "isbn")):
+        return _profile_wide(merged_rows(spark, data_dir).select(*MERGED_COLUMNS))
+    matched = (ratings.join(readers.select("user_id"), "user_id", "left_semi")
+               .join(books.select("isbn"), "isbn", "left_semi")).cache()
+    n_rows = matched.count()
+    per_user = matched.groupBy("user_id").agg(F.count(F.lit(1)).alias("_w"))
+    per_isbn = matched.groupBy("isbn").agg(F.count(F.lit(1)).alias("_w"))
+    sides = [(matched.withColumn("_w", F.lit(1)), ["user_id", "isbn", "book_rating"]),
+             (readers.join(per_user, "user_id"), ["location", "age"]),
+             (books.join(per_isbn, "isbn"), ["book_title", "book_author", "year_of_publication", "publisher",
+                                              "image_url_s", "image_url_m", "image_url_l"])]
+    stats = {}
+    for df, cols in sides:
+        row = df.agg(*[F.sum(F.when(F.col(c).isNull(), F.col("_w")).otherwise(0)).alias(f"n_{c}") for c in cols],
+                     *[F.count_distinct(c).alias(f"d_{c}") for c in cols]).first()
+        stats.update({c: (row[f"n_{c}"] or 0, row[f"d_{c}"]) for c in cols})
+    dups = pf.duplicate_count(matched.select("user_id", "isbn", "book_rating")).first()["duplicates"]
+    matched.unpersist()
+    types = {**{f.name: f.dataType.simpleString() for f in readers.schema.fields},
+             **{f.name: f.dataType.simpleString() for f in books.schema.fields},
+             **{f.name: f.dataType.simpleString() for f in ratings.schema.fields}}
+    rows = [(c, types[c], n_rows, n_rows - stats[c][0], stats[c][0],
+             100.0 * stats[c][0] / n_rows if n_rows else None, stats[c][1], dups) for c in MERGED_COLUMNS]
+    return spark.createDataFrame(rows, "column_name string, data_type string, n_rows bigint, non_null bigint, "
+                                       "nulls bigint, null_pct double, distinct_values bigint, duplicate_rows bigint")
+
+
+def _profile_wide(merged: DataFrame) -> DataFrame:
+    """The same profile computed on the materialised merged rows."""
+    spark = merged.sparkSession
+    merged = merged.cache()
     n_rows = merged.count()
+    nulls = {r["column_name"]: r["nulls"] for r in pf.missing_values({"m": merged}).collect()}
+    distinct = {r["column_name"]: r["n_distinct"] for r in pf.distinct_values({"m": merged}).collect()}
     dups = pf.duplicate_count(merged).first()["duplicates"]
-    meta = spark.createDataFrame([(c, types[c]) for c in cols], "column_name string, data_type string")
-    out = (meta.join(nulls, "column_name").join(distinct, "column_name")
-           .select("column_name", "data_type", F.lit(n_rows).cast("bigint").alias("n_rows"),
-                   (F.lit(n_rows) - F.col("nulls")).cast("bigint").alias("non_null"), "nulls",
-                   (F.lit(100.0) * F.col("nulls") / F.lit(max(n_rows, 1))).alias("null_pct"),
-                   "distinct_values", F.lit(dups).cast("bigint").alias("duplicate_rows")))
-    return out
+    types = {f.name: f.dataType.simpleString() for f in merged.schema.fields}
+    merged.unpersist()
+    rows = [(c, types[c], n_rows, n_rows - nulls[c], nulls[c], 100.0 * nulls[c] / n_rows if n_rows else None,
+             distinct[c], dups) for c in merged.columns]
+    return spark.createDataFrame(rows, "column_name string, data_type string, n_rows bigint, non_null bigint, "
+                                       "nulls bigint, null_pct double, distinct_values bigint, duplicate_rows bigint")
+
+
+MERGED_TABLE_PROFILE_SQL = "WITH m AS (" + MERGED + ")\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{_TYPES.get(c, 'string')}' AS data_type, count(*) AS n_rows, "
+    f"count({c}) AS non_null, count(*) - count({c}) AS nulls, 100.0 * (count(*) - count({c})) / count(*) AS null_pct, "
+    f"count(DISTINCT {c}) AS distinct_values, "
+    f"(SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM m GROUP BY ALL)) AS duplicate_rows FROM m"
+    for c in MERGED_COLUMNS).replace("GROUP BY ALL", "GROUP BY " + ", ".join(MERGED_COLUMNS))
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (prof.missing_values, prof.MISSING_VALUES_SQL),
     (prof.distinct_values, prof.DISTINCT_VALUES_SQL),
     (prof.duplicate_rows, prof.DUPLICATE_ROWS_SQL),
+    (prof.merged_table_profile, prof.MERGED_TABLE_PROFILE_SQL),
     (prof.ratings_per_user, prof.RATINGS_PER_USER_SQL),
     (prof.age_summary, prof.AGE_SUMMARY_SQL),
     (prof.age_box_stats, prof.AGE_BOX_STATS_SQL),
@@ -83,7 +84,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "popular_books_app", "repair_shifted_books", "reader_country_script", "reader_country_app",
+    "popular_books_app", "repair_shifted_books", "merged_table_profile", "reader_country_script", "reader_country_app",
     "orphan_ratings", "duplicate_rows", "missing_values", "title_author_stats", "interaction_strength",
     "apply_rating_updates", "encode_titles", "first_edition_per_title", "age_box_stats"}]
 
