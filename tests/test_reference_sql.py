@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bookrank.plans import cleaning_jobs as cj
+from bookrank.plans import content_jobs as ct
 from bookrank.plans import evaluation_jobs as ej
 from bookrank.plans import ingest_jobs as ing
 from bookrank.plans import interaction_jobs as ij
@@ -64,6 +65,10 @@ CASES = [
     (ej.hits_at_k, ej.HITS_AT_K_SQL),
     (ej.recall_at_k_popularity, ej.RECALL_AT_K_POPULARITY_SQL),
     (ing.apply_rating_updates, ing.APPLY_RATING_UPDATES_SQL),
+    (ct.tfidf_weights, ct.TFIDF_WEIGHTS_SQL),
+    (ct.content_similarity_pairs, ct.CONTENT_SIMILARITY_PAIRS_SQL),
+    (ct.content_recommendations_script, ct.CONTENT_RECOMMENDATIONS_SCRIPT_SQL),
+    (ct.content_recommendations_app, ct.CONTENT_RECOMMENDATIONS_APP_SQL),
     (rating_state.streaming_rating_state, rating_state.STREAMING_RATING_STATE_SQL),
     (popular_books.streaming_popular_books, popular_books.STREAMING_POPULAR_BOOKS_SQL),
     (daily_changes.streaming_daily_rating_changes, daily_changes.STREAMING_DAILY_RATING_CHANGES_SQL),
