@@ -66,19 +66,28 @@ def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()])
 
 
-def approx_distinct_values(tables: dict[str, DataFrame], rsd: float = 0.01,
-                           exact_below: int = 2000) -> DataFrame:
-    """HyperLogLog++ estimates per column, exact where the estimate is small.
-
-    One pass computes ``approx_count_distinct`` (relative standard deviation
-    ``rsd``) for every column. Columns whose estimate is below ``exact_below``
-    are then counted exactly; their distinct sets are small by construction,
-    so that second pass shuffles little.
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    """HLL sketches take ints, longs, strings or bytes; other types go through their canonical text."""
+    dt = df.schema[c].dataType
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return F.col(c)
+    return F.col(c).cast("string")
+
+
+def approx_distinct_values(tables: dict[str, DataFrame], lg_k: int = 14, exact_below: int = 2000) -> DataFrame:
+    """HyperLogLog estimates per column, exact where the estimate is small.
+
+    One pass builds a DataSketches HLL sketch per column (``2**lg_k``
+    registers; relative standard error about ``1.04 / sqrt(2**lg_k)``, 0.8%
+    at the default). Sketches merge across partitions, so the pass is one
+    small aggregation whatever the row count. Columns whose estimate is below
+    ``exact_below`` are then counted exactly; their distinct sets are small by
+    construction, so that second pass shuffles little.
     """
     frames = []
     for name, df in tables.items():
-        est = _per_column(df, name, {c: F.approx_count_distinct(F.col(c), rsd) for c in df.columns},
-                          "n_distinct_est")
+        est = _per_column(df, name, {c: F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k))
+                                     for c in df.columns}, "n_distinct_est")
         small = [r["column_name"] for r in est.where(F.col("n_distinct_est") < exact_below)
                  .select("column_name").collect()]
         if small:

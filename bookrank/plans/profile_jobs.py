@@ -49,9 +49,9 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.distinct_values(_tables(spark, data_dir, CORE))
 
 
-def approx_distinct_values(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column, exact for small columns."""
-    return pf.approx_distinct_values(_tables(spark, data_dir, CORE), rsd=rsd)
+def approx_distinct_values(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates per column, exact for small columns."""
+    return pf.approx_distinct_values(_tables(spark, data_dir, CORE), lg_k=lg_k)
 
 
 _COLS = {

@@ -104,3 +104,36 @@ def test_core_jobs_on_lower_thresholds(spark, sf001):
     from bookrank.plans.interaction_jobs import app_core_rows
     core = app_core_rows(spark, sf001, min_user=60, min_title=8)
     assert core.count() > 0
+
+
+def test_approximate_profiles_within_bounds(spark, sf001):
+    """Distinct estimates within 5% (exact below 1000); quantiles within 1% rank error."""
+    est = {(r.table_name, r.column_name): r.n_distinct_est for r in prof.approx_distinct_values(spark, sf001).collect()}
+    exact = {(r.table_name, r.column_name): r.n_distinct for r in prof.distinct_values(spark, sf001).collect()}
+    assert est.keys() == exact.keys()
+    for key, n in exact.items():
+        assert est[key] == n if n < 1000 else abs(est[key] - n) <= 0.05 * n
+    ages = sorted(r[0] for r in duck_for(sf001).execute(
+        "SELECT u.age FROM ratings r JOIN readers u ON r.user_id = u.user_id JOIN books b ON r.isbn = b.isbn "
+        "WHERE u.age IS NOT NULL").fetchall())
+    n = len(ages)
+    import math
+    for r in prof.approx_age_quantiles(spark, sf001).collect():
+        below = sum(a < r.age_est for a in ages)
+        at_or_below = sum(a <= r.age_est for a in ages)
+        assert r.age_est in ages
+        assert below <= math.ceil(r.p * n) + 0.01 * n and at_or_below >= math.floor(r.p * n) - 0.01 * n
+
+
+def test_approx_top_titles_within_bounds(spark, sf001):
+    con = duck_for(sf001)
+    counts = dict(con.execute("SELECT b.book_title, count(*) FROM ratings r JOIN books b ON r.isbn = b.isbn "
+                              "GROUP BY 1").fetchall())
+    total = sum(counts.values())
+    got = pj.approx_top_titles(spark, sf001).collect()
+    assert len(got) == min(20, len(counts))
+    for r in got:
+        assert abs(r.n_rows_est - counts[r.book_title]) <= 0.001 * total
+    twentieth = sorted(counts.values(), reverse=True)[19]
+    returned = {r.book_title for r in got}
+    assert all(t in returned for t, c in counts.items() if c > twentieth + 0.002 * total)
