@@ -228,3 +228,23 @@ def test_approximate_neighbors_exact_scores_and_recall(spark):
     for r in approx:
         assert r.item != r.neighbor and math.isclose(r.similarity, all_pairs[(r.item, r.neighbor)], rel_tol=1e-9)
     assert sum((r.item, r.neighbor) in exact for r in approx) >= 0.9 * len(exact)
+
+
+def test_item_cosine_lists_against_brute_force(spark):
+    from bookrank.plans.svd_jobs import item_cosine_top
+    rnd = random.Random(12)
+    cells = sorted({(rnd.randint(1, 15), f"t{rnd.randint(1, 20):02d}") for _ in range(90)})
+    vals = {c: float(rnd.randint(1, 5)) for c in cells}
+    df = spark.createDataFrame([(u, t, vals[(u, t)]) for u, t in cells], "user_id bigint, book_title string, strength double")
+    got = item_cosine_top(df, 4).collect()
+    titles = sorted({t for _, t in cells})
+    users = sorted({u for u, _ in cells})
+    mat = np.array([[vals.get((u, t), 0.0) for u in users] for t in titles])
+    norms = np.linalg.norm(mat, axis=1)
+    cos = (mat @ mat.T) / np.outer(norms, norms)
+    for u in users:
+        rated = [i for i, t in enumerate(titles) if (u, t) in vals]
+        score = {t: float(cos[i, rated].sum()) for i, t in enumerate(titles) if i not in rated}
+        want = sorted(score, key=lambda t: (-round(score[t], 9), t))[:4]
+        mine = [r.book_title for r in sorted((r for r in got if r.user_id == u), key=lambda r: r.rank)]
+        assert mine == want
