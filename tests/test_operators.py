@@ -248,3 +248,20 @@ def test_item_cosine_lists_against_brute_force(spark):
         want = sorted(score, key=lambda t: (-round(score[t], 9), t))[:4]
         mine = [r.book_title for r in sorted((r for r in got if r.user_id == u), key=lambda r: r.rank)]
         assert mine == want
+
+
+def test_pruned_document_neighbors_equal_full_search(spark):
+    rnd = random.Random(21)
+    words = [f"w{i}" for i in range(60)]
+    common = ["book", "notes", "amp"]
+    docs = [(i, " ".join(rnd.sample(words, rnd.randint(1, 4)) + rnd.sample(common, rnd.randint(0, 2))))
+            for i in range(400)]
+    df = spark.createDataFrame(docs, "doc int, text string")
+    w = ct.tfidf(df, "doc", "text", stop_words=()).cache()
+    full = ct.top_similar(ct.document_cosine(w, "doc").where("similarity > 0"), 5)
+    pruned = ct.top_k_neighbors_pruned(w, "doc", 5, max_df=20)
+    key = lambda r: (r.doc_a, r.rank)
+    a = sorted(full.collect(), key=key)
+    b = sorted(pruned.collect(), key=key)
+    assert [(r.doc_a, r.rank, r.doc_b) for r in a] == [(r.doc_a, r.rank, r.doc_b) for r in b]
+    assert all(math.isclose(x.similarity, y.similarity, rel_tol=1e-9) for x, y in zip(a, b))

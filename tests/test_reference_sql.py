@@ -137,3 +137,10 @@ def test_approx_top_titles_within_bounds(spark, sf001):
     twentieth = sorted(counts.values(), reverse=True)[19]
     returned = {r.book_title for r in got}
     assert all(t in returned for t, c in counts.items() if c > twentieth + 0.002 * total)
+
+
+def test_content_pairs_pruned_path_matches_sql(spark, sf001):
+    """Forcing the pruned search (tiny pair budget) gives the same table as the SQL statement."""
+    df = ct.content_similarity_pairs(spark, sf001, pair_budget=0)
+    res = duck_for(sf001).execute(ct.CONTENT_SIMILARITY_PAIRS_SQL)
+    assert_same_rows(df.collect(), res.fetchall())
