@@ -19,7 +19,7 @@ KS = (5, 10)
 
 
 def _core_pairs(spark, data_dir):
-    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct()
+    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct().cache()
     return ia.filter_by_frequency(pairs, "user_id", 2)
 
 
@@ -71,7 +71,8 @@ def recall_at_k_popularity(spark: SparkSession, data_dir: str, ks: tuple[int, ..
 
 def sample_negatives(spark: SparkSession, data_dir: str, size: int = 100, seed: int = SEED) -> DataFrame:
     """Per core reader, a seeded uniform sample of up to ``size`` core titles they have not rated."""
-    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct()
+    # Users, catalog and history all derive from the core pairs: compute them once.
+    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct().cache()
     return ev.sample_unrated(pairs.select("user_id").distinct(), pairs.select("book_title").distinct(),
                              pairs, "user_id", "book_title", size, seed)
 

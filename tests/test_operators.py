@@ -186,11 +186,13 @@ def test_unseen_and_sample_against_brute_force(spark):
     got = {(r.user_id, r.book_title) for r in ia.unseen_items(users, catalog, df, "user_id", "book_title").collect()}
     all_u, all_t = {u for u, _ in hist}, {t for _, t in hist}
     assert got == {(u, t) for u in all_u for t in all_t} - set(hist)
-    sample = ev.sample_unrated(users, catalog, df, "user_id", "book_title", size=5, seed=42).collect()
-    for u in all_u:
-        picked = [r.book_title for r in sample if r.user_id == u]
-        unseen = {t for t in all_t if (u, t) not in set(hist)}
-        assert len(picked) == min(5, len(unseen)) and set(picked) <= unseen
+    for budget in (0, 10 ** 9):  # draws with rejection, and full enumeration
+        sample = ev.sample_unrated(users, catalog, df, "user_id", "book_title", size=5, seed=42,
+                                   enumerate_budget=budget).collect()
+        for u in all_u:
+            picked = [r.book_title for r in sample if r.user_id == u]
+            unseen = {t for t in all_t if (u, t) not in set(hist)}
+            assert len(picked) == min(5, len(unseen)) and set(picked) <= unseen
 
 
 def test_recall_is_a_micro_average(spark):
@@ -265,3 +267,19 @@ def test_pruned_document_neighbors_equal_full_search(spark):
     b = sorted(pruned.collect(), key=key)
     assert [(r.doc_a, r.rank, r.doc_b) for r in a] == [(r.doc_a, r.rank, r.doc_b) for r in b]
     assert all(math.isclose(x.similarity, y.similarity, rel_tol=1e-9) for x, y in zip(a, b))
+
+
+def test_sample_unrated_is_uniform(spark):
+    # 300 made-up users share one history (items 0-9 of 20); each of the 10 unseen items
+    # should be drawn with probability 3/10.
+    seen = [(u, f"t{i:02d}") for u in range(300) for i in range(10)]
+    catalog = spark.createDataFrame([(f"t{i:02d}",) for i in range(20)], "book_title string")
+    df = spark.createDataFrame(seen, "user_id bigint, book_title string")
+    got = ev.sample_unrated(df.select("user_id").distinct(), catalog, df, "user_id", "book_title", 3, 42,
+                            enumerate_budget=0).collect()
+    assert len(got) == 900
+    freq = {}
+    for r in got:
+        freq[r.book_title] = freq.get(r.book_title, 0) + 1
+    assert set(freq) == {f"t{i:02d}" for i in range(10, 20)}
+    assert all(55 <= c <= 125 for c in freq.values())
