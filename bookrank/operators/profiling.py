@@ -210,6 +210,3 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -
             .select(F.col("point").cast("int"), (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
                     (F.col("s") * F.lit(scale)).alias("density")))
 
-
-def spark_type_name(dt: T.DataType) -> str:
-    return dt.simpleString()

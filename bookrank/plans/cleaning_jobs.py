@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from bookrank.operators.profiling import iqr_fences, missing_values
 from bookrank.plans.common import CURRENT_YEAR, SEED, cleaned, core_tables, table
 from bookrank.plans.sql_snippets import (COUNTRY_APP, COUNTRY_SCRIPT, NORM, PARSE_INT,
                                          REPAIRED_BOOKS, SCRIPT_YEAR)
+from bookrank.operators.cleaning import join_interactions
 from bookrank.sources.storage import scratch_path, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 def normalize_book_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, author and publisher in batch form: spaces to '_', stripped, lower case."""
@@ -161,27 +166,34 @@ def _clean_and_write(spark: SparkSession, data_dir: str, preset: str, output_dir
     out = cleaned(spark, data_dir, preset)
     written = write_parquet(out, output_dir or scratch_path(spark, f"clean_interactions_{preset}"))
     if report:
-        # Null counts before (raw merged rows) and after cleaning, for the run log.
-        from bookrank.operators.cleaning import join_interactions
-        before = missing_values({"merged": join_interactions(t["ratings"], t["readers"], t["books"])})
-        after = missing_values({"cleaned": written})
-        written.sparkSession.sparkContext.setJobDescription(f"clean_interactions_{preset} null report")
-        for row in before.unionByName(after).collect():
-            print(f"{row['table_name']}.{row['column_name']}: {row['nulls']} nulls")
+        null_report(join_interactions(t["ratings"], t["readers"], t["books"]), written, preset)
     return written
 
 
+def null_report(before: DataFrame, after: DataFrame, preset: str) -> dict[str, tuple[int, int]]:
+    """Null counts per column before (raw merged rows) and after cleaning, logged and returned.
+
+    Two single-pass aggregations; only one row per column reaches the driver.
+    """
+    counts_before = {r["column_name"]: r["nulls"] for r in missing_values({"m": before}).collect()}
+    counts_after = {r["column_name"]: r["nulls"] for r in missing_values({"m": after}).collect()}
+    result = {c: (counts_before.get(c, 0), counts_after[c]) for c in counts_after}
+    for column, (b, a) in sorted(result.items()):
+        log.info("clean_interactions_%s null count %s: %d before, %d after", preset, column, b, a)
+    return result
+
+
 def clean_interactions_script(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                              report: bool = False) -> DataFrame:
+                              report: bool = True) -> DataFrame:
     """Merged rows cleaned by the batch rules, written as a table.
 
     With ``report`` the null counts per column before and after cleaning are
-    printed (one small aggregation each).
+    logged (see :func:`null_report`).
     """
     return _clean_and_write(spark, data_dir, "script", output_dir, report)
 
 
 def clean_interactions_app(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                           report: bool = False) -> DataFrame:
+                           report: bool = True) -> DataFrame:
     """Merged rows cleaned by the interactive rules (shifted rows repaired), written as a table."""
     return _clean_and_write(spark, data_dir, "app", output_dir, report)

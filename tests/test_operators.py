@@ -283,3 +283,12 @@ def test_sample_unrated_is_uniform(spark):
         freq[r.book_title] = freq.get(r.book_title, 0) + 1
     assert set(freq) == {f"t{i:02d}" for i in range(10, 20)}
     assert all(55 <= c <= 125 for c in freq.values())
+
+
+def test_clean_interactions_null_report(spark, sf0001, tmp_path):
+    from bookrank.plans import cleaning_jobs as cj
+    out = cj.clean_interactions_script(spark, sf0001, output_dir=str(tmp_path / "clean"))
+    t = cj.core_tables(spark, sf0001)
+    report = cj.null_report(cl.join_interactions(t["ratings"], t["readers"], t["books"]), out, "script")
+    assert report["book_author"][1] == 0 and report["country"][1] == 0
+    assert report["year_of_publication"][1] >= report["year_of_publication"][0]
