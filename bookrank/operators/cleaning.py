@@ -106,6 +106,30 @@ def clean_readers(readers: DataFrame, preset: str) -> DataFrame:
                           country.alias("country"))
 
 
+def rating_weights(ratings: DataFrame, readers: DataFrame, books: DataFrame) -> DataFrame:
+    """``(user_id, n_rows)``: merged rows per reader, without building the merged table.
+
+    Ratings of known books are counted per reader (partial aggregation, so a
+    bulk account is one row per partition) and then matched to readers.
+    Reader attributes at rating grain are reader rows weighted by ``n_rows``.
+    """
+    counted = (ratings.select("user_id", "isbn").join(books.select("isbn"), "isbn", "left_semi")
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    return counted.join(readers.select("user_id"), "user_id", "left_semi")
+
+
+def weighted_band_statistics(df: DataFrame, col: str, weight: str) -> tuple[float | None, float | None]:
+    """Exact median and sample standard deviation of ``col`` with rows repeated ``weight`` times."""
+    c, w = F.col(col), F.col(weight)
+    x = df.where(c.isNotNull())
+    row = x.agg(F.percentile(c, 0.5, w).alias("m"), F.sum(w).alias("n"), F.sum(w * c).alias("s1"),
+                F.sum(w * c * c).alias("s2")).first()
+    if row["m"] is None or not row["n"] or row["n"] < 2:
+        return row["m"], None
+    var = (row["s2"] - row["s1"] * row["s1"] / row["n"]) / (row["n"] - 1)
+    return row["m"], max(var, 0.0) ** 0.5
+
+
 def band_statistics(df: DataFrame, col: str) -> tuple[float | None, float | None]:
     """Exact median and sample standard deviation of the non-null values.
 
@@ -139,10 +163,12 @@ def clean_interactions(ratings: DataFrame, readers: DataFrame, books: DataFrame,
     Age statistics are taken over merged rows (rating grain) after limiting;
     the draw for a missing age is keyed by ``user_id``.
     """
-    merged = join_interactions(ratings.select("user_id", "isbn", "book_rating"),
-                               clean_readers(readers, preset),
+    cleaned_readers = clean_readers(readers, preset)
+    merged = join_interactions(ratings.select("user_id", "isbn", "book_rating"), cleaned_readers,
                                clean_books(books, preset, current_year))
-    median, sd = band_statistics(merged, "age")
+    # Rating-grain age statistics from reader rows weighted by their merged-row counts.
+    weighted = cleaned_readers.join(rating_weights(ratings, readers, books), "user_id")
+    median, sd = weighted_band_statistics(weighted, "age", "n_rows")
     merged = impute_random_band(merged, "age", ["user_id"], seed, median, sd)
     return merged.select(*MERGED_COLUMNS)
 

@@ -109,6 +109,40 @@ def duplicate_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
             .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates")))
 
 
+def weighted_summary(df: DataFrame, col: str, weight: str) -> DataFrame:
+    """:func:`numeric_summary` of a column whose rows stand for ``weight`` rows each.
+
+    Exact: quantiles use ``percentile`` with a frequency, and the sample
+    standard deviation comes from weighted power sums.
+    """
+    c, w = F.col(col), F.col(weight)
+    x = df.where(c.isNotNull())
+    sw, swx, swx2 = F.sum(w), F.sum(w * c), F.sum(w * c * c)
+    var = (swx2 - swx * swx / sw) / (sw - F.lit(1))
+    return x.agg(
+        F.coalesce(sw, F.lit(0)).cast("bigint").alias("n"), F.min(c).cast("double").alias("min"),
+        F.percentile(c, 0.25, w).alias("q1"), F.percentile(c, 0.5, w).alias("median"),
+        F.percentile(c, 0.75, w).alias("q3"), F.max(c).cast("double").alias("max"),
+        (swx / sw).alias("mean"),
+        F.when(sw > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd"))
+
+
+def weighted_box_stats(df: DataFrame, col: str, weight: str, k: float = 1.5) -> DataFrame:
+    """:func:`box_stats` of a column whose rows stand for ``weight`` rows each."""
+    c, w = F.col(col), F.col(weight)
+    q = df.agg(F.percentile(c, 0.25, w).alias("q1"), F.percentile(c, 0.75, w).alias("q3")).first()
+    if q["q1"] is None:
+        return box_stats(df.where(F.lit(False)), col, k)
+    lo, hi = q["q1"] - k * (q["q3"] - q["q1"]), q["q3"] + k * (q["q3"] - q["q1"])
+    inside = c.between(lo, hi)
+    return df.agg(
+        F.lit(q["q1"]).cast("double").alias("q1"), F.percentile(c, 0.5, w).alias("median"),
+        F.lit(q["q3"]).cast("double").alias("q3"),
+        F.min(F.when(inside, c)).cast("double").alias("lower_whisker"),
+        F.max(F.when(inside, c)).cast("double").alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((c < lo) | (c > hi), w)), F.lit(0)).cast("bigint").alias("n_outliers"))
+
+
 def numeric_summary(df: DataFrame, col: str) -> DataFrame:
     """n, min, quartiles (linear interpolation), max, mean and sample sd of ``col``."""
     c = F.col(col)

@@ -186,15 +186,23 @@ RATINGS_PER_USER_SQL = ("SELECT user_id, count(*) AS n_rows, count(*) FILTER (WH
                         "FROM (" + MERGED + ") GROUP BY user_id")
 
 
+def _weighted_ages(spark, data_dir):
+    """``(age, n_rows)``: reader ages weighted by their merged-row counts (rating grain, no wide join)."""
+    from bookrank.operators.cleaning import rating_weights
+    t = core_tables(spark, data_dir)
+    return t["readers"].select("user_id", "age").join(
+        rating_weights(t["ratings"], t["readers"], t["books"]), "user_id").select("age", "n_rows")
+
+
 def _ages(spark, data_dir):
     return merged_rows(spark, data_dir).select("age")
 
 
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age statistics over rating rows, raw and limited to ``[10, 90]``."""
-    ages = _ages(spark, data_dir)
-    raw = pf.numeric_summary(ages, "age").select(F.lit("raw").alias("stage"), "*")
-    limited = pf.numeric_summary(ages.select(tx.limit_range("age").alias("age")), "age").select(
+    ages = _weighted_ages(spark, data_dir)
+    raw = pf.weighted_summary(ages, "age", "n_rows").select(F.lit("raw").alias("stage"), "*")
+    limited = pf.weighted_summary(ages.select(tx.limit_range("age").alias("age"), "n_rows"), "age", "n_rows").select(
         F.lit("limited").alias("stage"), "*")
     return raw.unionByName(limited)
 
@@ -211,10 +219,10 @@ FROM s GROUP BY stage
 
 def age_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of rating-row ages, raw and limited."""
-    ages = _ages(spark, data_dir)
-    raw = pf.box_stats(ages, "age").select(F.lit("raw").alias("stage"), "*")
-    limited = pf.box_stats(ages.select(tx.limit_range("age").alias("age")), "age").select(
-        F.lit("limited").alias("stage"), "*")
+    ages = _weighted_ages(spark, data_dir)
+    raw = pf.weighted_box_stats(ages, "age", "n_rows").select(F.lit("raw").alias("stage"), "*")
+    limited = pf.weighted_box_stats(ages.select(tx.limit_range("age").alias("age"), "n_rows"), "age",
+                                    "n_rows").select(F.lit("limited").alias("stage"), "*")
     return raw.unionByName(limited)
 
 
@@ -234,8 +242,9 @@ FROM s JOIN q USING (stage) GROUP BY q.stage, q1, median, q3
 
 def age_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per limited reader age."""
-    ages = _ages(spark, data_dir).select(tx.limit_range("age").alias("age"))
-    return pf.value_counts(ages, "age")
+    ages = _weighted_ages(spark, data_dir).select(tx.limit_range("age").alias("age"), "n_rows")
+    return (ages.where(F.col("age").isNotNull()).groupBy("age")
+            .agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
 
 
 AGE_VALUE_COUNTS_SQL = ("SELECT age, count(*) AS n_rows FROM (SELECT CASE WHEN age BETWEEN 10 AND 90 THEN age END AS age "

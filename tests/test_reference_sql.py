@@ -144,3 +144,34 @@ def test_content_pairs_pruned_path_matches_sql(spark, sf001):
     df = ct.content_similarity_pairs(spark, sf001, pair_budget=0)
     res = duck_for(sf001).execute(ct.CONTENT_SIMILARITY_PAIRS_SQL)
     assert_same_rows(df.collect(), res.fetchall())
+
+
+@pytest.mark.parametrize("preset", ["script", "app"])
+def test_clean_interactions_against_sql(spark, sf001, tmp_path, preset):
+    """All columns but age equal the SQL rows; imputed ages lie in the band of the SQL statistics."""
+    from bookrank.plans.sql_snippets import (APP_ROWS, COUNTRY_APP, MERGED, PARSE_INT, SCRIPT_ROWS)
+    job = cj.clean_interactions_script if preset == "script" else cj.clean_interactions_app
+    got = job(spark, sf001, output_dir=str(tmp_path / preset), report=False)
+    con = duck_for(sf001)
+    if preset == "script":
+        sql = ("SELECT user_id, isbn, book_rating, book_title, book_author, publisher, year_of_publication, country "
+               "FROM (" + SCRIPT_ROWS + ")")
+    else:
+        sql = ("SELECT r.user_id, r.isbn, r.book_rating, r.book_title, r.book_author, r.publisher, "
+               + PARSE_INT.format(c="r.year_of_publication") + " AS year_of_publication, "
+               + COUNTRY_APP.format(c="u.location") + " AS country FROM (" + APP_ROWS + ") r "
+               "JOIN readers u ON r.user_id = u.user_id")
+    cols = ["user_id", "isbn", "book_rating", "book_title", "book_author", "publisher", "year_of_publication", "country"]
+    assert_same_rows(got.select(*cols).collect(), con.execute(sql).fetchall())
+    m, s = con.execute("SELECT quantile_cont(a, 0.5), stddev_samp(a) FROM (SELECT CASE WHEN age BETWEEN 10 AND 90 "
+                       "THEN age END AS a FROM (" + MERGED + "))").fetchone()
+    raw = dict(con.execute("SELECT user_id, age FROM readers").fetchall())
+    ages = {}
+    for r in got.select("user_id", "age").collect():
+        ages.setdefault(r.user_id, set()).add(r.age)
+        orig = raw[r.user_id]
+        if orig is not None and 10 <= orig <= 90:
+            assert r.age == orig
+        else:
+            assert int(m - s) <= r.age <= int(m + s) and r.age == int(r.age)
+    assert all(len(v) == 1 for v in ages.values())
