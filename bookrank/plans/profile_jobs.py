@@ -263,10 +263,13 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
 
 def year_value_counts(spark: SparkSession, data_dir: str, min_rows: int = 101,
                       current_year: int = CURRENT_YEAR) -> DataFrame:
-    """Batch-rule publication years held by more than 100 rating rows."""
-    m = merged_rows(spark, data_dir).select(
-        tx.script_year("year_of_publication", current_year).alias("year_of_publication"))
-    return pf.value_counts(m, "year_of_publication", min_count=min_rows)
+    """Batch-rule publication years held by more than 100 rating rows (from per-book totals)."""
+    from bookrank.operators.popularity import group_totals
+    books = core_tables(spark, data_dir)["books"].select(
+        "isbn", tx.script_year("year_of_publication", current_year).alias("year_of_publication"))
+    stats = group_totals(_book_totals(spark, data_dir), books, ["year_of_publication"])
+    return (stats.where(F.col("year_of_publication").isNotNull() & (F.col("n_rows") >= min_rows))
+            .select("year_of_publication", F.col("n_rows").cast("bigint").alias("n_rows")))
 
 
 YEAR_VALUE_COUNTS_SQL = ("SELECT year_of_publication, count(*) AS n_rows FROM (SELECT "
@@ -288,19 +291,29 @@ RATING_DISTRIBUTION_SQL = ("SELECT book_rating, count(*) AS n_rows, 100.0 * coun
 
 def cleaning_counts(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR,
                     popular_min: int = 200) -> DataFrame:
-    """Rows touched by placeholder countries, missing ages and years; popular-title count."""
-    m = merged_rows(spark, data_dir)
-    flags = m.select(
-        (tx.country_script("location") == "other").alias("other_country"),
-        tx.limit_range("age").isNull().alias("null_age"),
-        tx.script_year("year_of_publication", current_year).isNull().alias("null_year"),
-        tx.normalize_text("book_title").alias("title"), "book_rating")
-    counts = flags.agg(F.count_if("other_country").alias("other_country_rows"),
-                       F.count_if("null_age").alias("null_age_rows"),
-                       F.count_if("null_year").alias("null_year_rows"))
-    popular = (flags.groupBy("title").agg(F.count("book_rating").alias("n"))
+    """Rows touched by placeholder countries, missing ages and years; popular-title count.
+
+    Reader flags are counted on reader rows weighted by their merged rows and
+    book flags on per-book totals, so the merged table is never built.
+    """
+    from bookrank.operators.cleaning import rating_weights
+    from bookrank.operators.popularity import group_totals
+    t = core_tables(spark, data_dir)
+    readers = (t["readers"].select("user_id", (tx.country_script("location") == "other").alias("other_country"),
+                                   tx.limit_range("age").isNull().alias("null_age"))
+               .join(rating_weights(t["ratings"], t["readers"], t["books"]), "user_id"))
+    reader_counts = readers.agg(
+        F.coalesce(F.sum(F.when(F.col("other_country"), F.col("n_rows"))), F.lit(0)).cast("bigint").alias("other_country_rows"),
+        F.coalesce(F.sum(F.when(F.col("null_age"), F.col("n_rows"))), F.lit(0)).cast("bigint").alias("null_age_rows"))
+    books = t["books"].select("isbn", tx.script_year("year_of_publication", current_year).isNull().alias("null_year"),
+                              tx.normalize_text("book_title").alias("title"))
+    totals = _book_totals(spark, data_dir).join(books, "isbn")
+    year_counts = totals.agg(F.coalesce(F.sum(F.when(F.col("null_year"), F.col("n_rows"))), F.lit(0))
+                             .cast("bigint").alias("null_year_rows"))
+    popular = (totals.groupBy("title").agg(F.sum("num_ratings").alias("n"))
                .agg(F.count_if(F.col("n") >= popular_min).alias("popular_titles")))
-    return counts.join(popular).select("other_country_rows", "null_age_rows", "null_year_rows", "popular_titles")
+    return (reader_counts.join(year_counts).join(popular)
+            .select("other_country_rows", "null_age_rows", "null_year_rows", "popular_titles"))
 
 
 CLEANING_COUNTS_SQL = """
@@ -318,9 +331,17 @@ def _script_rows(spark, data_dir):
     return cleaned(spark, data_dir, "script")
 
 
+def _top_book_column(spark, data_dir, col: str, n: int) -> DataFrame:
+    from bookrank.operators.popularity import group_totals
+    stats = group_totals(_book_totals(spark, data_dir), _script_books(spark, data_dir), [col])
+    ranked = top_n(stats.select(col, F.col("n_rows").cast("bigint").alias("n_rows")),
+                   [F.col("n_rows").desc(), F.col(col).asc()], n)
+    return ranked.select("rank", col, "n_rows")
+
+
 def top_authors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The authors (batch text form) with the most rating rows."""
-    return pf.top_values(_script_rows(spark, data_dir), "book_author", n)
+    return _top_book_column(spark, data_dir, "book_author", n)
 
 
 TOP_AUTHORS_SQL = ("SELECT row_number() OVER (ORDER BY count(*) DESC, book_author)::INTEGER AS rank, book_author, "
@@ -330,16 +351,26 @@ TOP_AUTHORS_SQL = ("SELECT row_number() OVER (ORDER BY count(*) DESC, book_autho
 
 def top_publishers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The publishers (batch text form) with the most rating rows."""
-    return pf.top_values(_script_rows(spark, data_dir), "publisher", n)
+    return _top_book_column(spark, data_dir, "publisher", n)
 
 
-TOP_PUBLISHERS_SQL = TOP_AUTHORS_SQL.replace("book_author", "publisher")
+TOP_PUBLISHERS_SQL = ("SELECT row_number() OVER (ORDER BY count(*) DESC, publisher)::INTEGER AS rank, publisher, "
+                      "count(*) AS n_rows FROM (" + SCRIPT_ROWS + ") GROUP BY publisher "
+                      "ORDER BY n_rows DESC, publisher LIMIT 10")
 
 
 def top_countries_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The countries with the most rating rows, each as a percentage of those top ``n``."""
-    m = merged_rows(spark, data_dir).select(tx.country_script("location").alias("country"))
-    top = pf.top_values(m, "country", n)
+    """The countries with the most rating rows, each as a percentage of those top ``n``.
+
+    Countries are reader attributes, so reader rows weighted by their merged
+    rows give the rating-grain counts without the merged table.
+    """
+    from bookrank.operators.cleaning import rating_weights
+    t = core_tables(spark, data_dir)
+    weighted = (t["readers"].select("user_id", tx.country_script("location").alias("country"))
+                .join(rating_weights(t["ratings"], t["readers"], t["books"]), "user_id"))
+    counts = weighted.groupBy("country").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+    top = top_n(counts, [F.col("n_rows").desc(), F.col("country").asc()], n)
     return top.select("rank", "country", "n_rows",
                       (F.lit(100.0) * F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())).alias("share_pct"))
 
@@ -350,11 +381,23 @@ TOP_COUNTRIES_SHARE_SQL = ("SELECT *, 100.0 * n_rows / sum(n_rows) OVER () AS sh
                            "ORDER BY n_rows DESC, country LIMIT 5)")
 
 
+def _script_books(spark, data_dir, current_year: int = CURRENT_YEAR):
+    from bookrank.operators.cleaning import clean_books
+    return clean_books(core_tables(spark, data_dir)["books"], "script", current_year)
+
+
+def _book_totals(spark, data_dir):
+    from bookrank.operators.popularity import per_book_totals
+    t = core_tables(spark, data_dir)
+    return per_book_totals(t["ratings"], t["readers"])
+
+
 def title_author_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating count and mean per (title, author), batch text form."""
-    m = _script_rows(spark, data_dir)
-    return m.groupBy("book_title", "book_author").agg(F.count("book_rating").alias("num_ratings"),
-                                                      F.avg("book_rating").alias("avg_rating"))
+    """Rating count and mean per (title, author), batch text form, from per-book totals."""
+    from bookrank.operators.popularity import group_totals
+    stats = group_totals(_book_totals(spark, data_dir), _script_books(spark, data_dir), ["book_title", "book_author"])
+    return stats.select("book_title", "book_author", F.col("num_ratings").cast("bigint").alias("num_ratings"),
+                        "avg_rating")
 
 
 TITLE_AUTHOR_STATS_SQL = ("SELECT book_title, book_author, count(book_rating) AS num_ratings, "

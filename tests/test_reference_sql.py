@@ -91,7 +91,9 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "popular_books_app", "repair_shifted_books", "merged_table_profile", "reader_country_script", "reader_country_app",
     "orphan_ratings", "duplicate_rows", "missing_values", "title_author_stats", "interaction_strength",
-    "apply_rating_updates", "encode_titles", "first_edition_per_title", "age_box_stats"}]
+    "apply_rating_updates", "encode_titles", "first_edition_per_title", "age_box_stats", "age_summary",
+    "age_value_counts", "top_publishers", "top_authors", "cleaning_counts", "top_countries_share", "year_value_counts",
+    "popular_books_script", "most_rated_title_author"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
