@@ -190,3 +190,33 @@ def test_daily_changes_watermark_brute_force(spark, tmp_path):
             c[0] += 1
             c[1 if row[4] == "upsert" else 2] += 1
     assert got == {d: tuple(v) for d, v in want.items()}
+
+
+def test_read_csv_table_dirty_fields(spark, tmp_path):
+    from bookrank.sources.tables import BOOKS_SCHEMA, RATINGS_SCHEMA, read_csv_table
+    # Made-up export file with doubled quotes, missing-value tokens and ISBNs with leading zeros.
+    (tmp_path / "books").mkdir()
+    (tmp_path / "books" / "Books.csv").write_text(
+        "ISBN,Book-Title,Book-Author,Year-Of-Publication,Publisher,Image-URL-S,Image-URL-M,Image-URL-L\n"
+        '0000000017,"a ""b"", c",n/a,1999,NA,s,m,l\n'
+        "000000001X,Plain,,0,P,s,m,\n", encoding="utf-8")
+    books = read_csv_table(spark, str(tmp_path / "books"), BOOKS_SCHEMA)
+    rows = {r.isbn: r for r in books.collect()}
+    assert set(rows) == {"0000000017", "000000001X"}
+    assert rows["0000000017"].book_title == 'a "b", c'
+    assert rows["0000000017"].book_author is None and rows["0000000017"].publisher is None
+    assert rows["000000001X"].book_author is None and rows["000000001X"].image_url_l is None
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "Ratings.csv").write_text(
+        "User-ID,ISBN,Book-Rating\n7,0000000017,8\n8,000000001X,7.0\n9,x,bad\n", encoding="utf-8")
+    ratings = sorted(tuple(r) for r in read_csv_table(spark, str(tmp_path / "ratings"), RATINGS_SCHEMA).collect())
+    assert ratings == [(7, "0000000017", 8), (8, "000000001X", 7), (9, "x", None)]
+
+
+def test_load_dataset_checks_required_columns(spark, tmp_path):
+    from bookrank.sources.tables import load_dataset
+    spark.createDataFrame([(1, "x")], "user_id bigint, location string").write.parquet(str(tmp_path / "readers.parquet"))
+    spark.createDataFrame([("1", "T")], "isbn string, book_title string").write.parquet(str(tmp_path / "books.parquet"))
+    spark.createDataFrame([(1, "1")], "user_id bigint, isbn string").write.parquet(str(tmp_path / "ratings.parquet"))
+    with pytest.raises(ValueError, match="ratings.book_rating"):
+        load_dataset(spark, str(tmp_path))
