@@ -26,6 +26,16 @@ MERGED_COLUMNS = ["user_id", "isbn", "book_rating", "book_title", "book_author",
 PRESETS = ("script", "app")
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Column names trimmed, lower-cased and with ``-`` turned into ``_`` (``Book-Title`` -> ``book_title``)."""
+    return df.toDF(*[c.strip().lower().replace("-", "_") for c in df.columns])
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drop the named columns that exist; absent names are ignored."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
 def join_interactions(ratings: DataFrame, readers: DataFrame, books: DataFrame) -> DataFrame:
     """Ratings with their reader and book columns: two inner equi-joins.
 

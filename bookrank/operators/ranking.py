@@ -35,6 +35,21 @@ def top_n(df: DataFrame, order: list, n: int, rank_col: str = "rank") -> DataFra
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*_cols(order))).cast("int"))
 
 
+def preview(df: DataFrame, order: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table in an explicit order (a per-partition top-n and one merge)."""
+    return df.orderBy(*_cols(order)).limit(n)
+
+
+def list_keys(df: DataFrame, col: str, limit: int | None = None) -> DataFrame:
+    """Distinct non-null values of ``col`` in ascending order, optionally the first ``limit``.
+
+    The keys a model can be asked about (titles of a similarity core, users
+    of a factor model), for pickers and lookup validation.
+    """
+    keys = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
+    return keys.limit(limit) if limit else keys
+
+
 def top_k_per_key(df: DataFrame, keys: list[str], order: list, k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``1..k`` within each key by ``order`` (ties broken by ``order``)."""

@@ -114,7 +114,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
 
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("mode", "PERMISSIVE").csv(path))
-    raw = raw.toDF(*[c.strip().lower().replace("-", "_") for c in raw.columns])
+    from bookrank.operators.cleaning import normalize_column_names
+
+    raw = normalize_column_names(raw)
     lowered = {t.lower() for t in null_tokens}
     cols = []
     for field in schema.fields:

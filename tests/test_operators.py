@@ -292,3 +292,14 @@ def test_clean_interactions_null_report(spark, sf0001, tmp_path):
     report = cj.null_report(cl.join_interactions(t["ratings"], t["readers"], t["books"]), out, "script")
     assert report["book_author"][1] == 0 and report["country"][1] == 0
     assert report["year_of_publication"][1] >= report["year_of_publication"][0]
+
+
+def test_small_table_helpers(spark):
+    from bookrank.operators.ranking import list_keys, preview
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, None), (1, "a")], "a int, b string")
+    named = cl.normalize_column_names(df.toDF(" Book-ID", "Book-Title"))
+    assert named.columns == ["book_id", "book_title"]
+    assert cl.drop_columns(named, ["book_title", "image_url_s"]).columns == ["book_id"]
+    assert [r.book_id for r in preview(named, ["book_id"], 2).collect()] == [1, 1]
+    assert [r.book_title for r in list_keys(named, "book_title").collect()] == ["a", "c"]
+    assert [r.book_title for r in list_keys(named, "book_title", 1).collect()] == ["a"]
