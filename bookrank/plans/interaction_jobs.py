@@ -22,13 +22,14 @@ APP_MIN_DISTINCT_TITLES = 50
 def script_core_rows(spark: SparkSession, data_dir: str, min_user: int = SCRIPT_MIN_USER_ROWS,
                      min_title: int = SCRIPT_MIN_TITLE_ROWS) -> DataFrame:
     rows = interaction_rows(spark, data_dir, "script")
-    return ia.active_core(rows, "user_id", "book_title", min_user, min_title)
+    # Persisted: the jobs built on the core read it several times (cells, norms, catalogs, histories).
+    return ia.active_core(rows, "user_id", "book_title", min_user, min_title).persist()
 
 
 def app_core_rows(spark: SparkSession, data_dir: str, min_user: int = APP_MIN_USER_RATINGS,
                   min_title: int = APP_MIN_TITLE_RATINGS) -> DataFrame:
     rows = interaction_rows(spark, data_dir, "app")
-    return ia.active_core(rows, "user_id", "book_title", min_user, min_title, F.col("book_rating"))
+    return ia.active_core(rows, "user_id", "book_title", min_user, min_title, F.col("book_rating")).persist()
 
 
 def active_core(spark: SparkSession, data_dir: str, min_user: int = SCRIPT_MIN_USER_ROWS,
