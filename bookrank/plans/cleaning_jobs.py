@@ -166,16 +166,23 @@ def _clean_and_write(spark: SparkSession, data_dir: str, preset: str, output_dir
     out = cleaned(spark, data_dir, preset)
     written = write_parquet(out, output_dir or scratch_path(spark, f"clean_interactions_{preset}"))
     if report:
-        null_report(join_interactions(t["ratings"], t["readers"], t["books"]), written, preset)
+        from bookrank.plans.profile_jobs import merged_column_stats
+        stats = merged_column_stats(spark, data_dir)
+        before = ({c: n for c, (n, _) in stats[1].items()} if stats is not None else
+                  join_interactions(t["ratings"], t["readers"], t["books"]))
+        null_report(before, written, preset)
     return written
 
 
-def null_report(before: DataFrame, after: DataFrame, preset: str) -> dict[str, tuple[int, int]]:
+def null_report(before: DataFrame | dict[str, int], after: DataFrame, preset: str) -> dict[str, tuple[int, int]]:
     """Null counts per column before (raw merged rows) and after cleaning, logged and returned.
 
-    Two single-pass aggregations; only one row per column reaches the driver.
+    ``before`` is the raw merged table or its null counts per column (as
+    computed without the wide join by the merged-table profile). One
+    single-pass aggregation per table; one row per column reaches the driver.
     """
-    counts_before = {r["column_name"]: r["nulls"] for r in missing_values({"m": before}).collect()}
+    counts_before = (before if isinstance(before, dict) else
+                     {r["column_name"]: r["nulls"] for r in missing_values({"m": before}).collect()})
     counts_after = {r["column_name"]: r["nulls"] for r in missing_values({"m": after}).collect()}
     result = {c: (counts_before.get(c, 0), counts_after[c]) for c in counts_after}
     for column, (b, a) in sorted(result.items()):

@@ -117,7 +117,8 @@ def modelled_rows(spark: SparkSession, data_dir: str, min_titles: int = APP_MIN_
     """Interactive-rule rows of the users with at least ``min_titles`` distinct titles."""
     rows = interaction_rows(spark, data_dir, "app")
     users = ia.users_with_distinct_items(rows, "user_id", "book_title", min_titles).select("user_id")
-    return rows.join(users, "user_id", "left_semi")
+    # Persisted: the SVD jobs read these rows for the strengths and again for the seen titles.
+    return rows.join(users, "user_id", "left_semi").persist()
 
 
 def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,20 +111,20 @@ def _unique_key(df: DataFrame, key: str) -> bool:
     return df.groupBy(key).count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def merged_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the raw merged rows: type, nulls, null share, distinct values; plus duplicates.
+def merged_column_stats(spark: SparkSession, data_dir: str) -> tuple[int, dict, int] | None:
+    """``(n_rows, {column: (nulls, distinct)}, duplicate_rows)`` of the raw merged rows, or ``None``.
 
     With readers and books unique by key, a merged row is its rating row plus
-    columns that depend only on the reader or the book. So the profile never
-    builds the wide join: rating columns are profiled on the matched rating
+    columns that depend only on the reader or the book. So the figures never
+    need the wide join: rating columns are counted on the matched rating
     rows, reader and book columns on the (small) dimension rows weighted by
     how many matched ratings each has, and duplicate merged rows are
-    duplicate matched rating rows. Without unique keys it profiles the join.
+    duplicate matched rating rows. Returns ``None`` when a key repeats.
     """
     t = core_tables(spark, data_dir)
     ratings, readers, books = t["ratings"], t["readers"], t["books"]
     if not (_unique_key(readers, "user_id") and _unique_key(books, "isbn")):
-        return _profile_wide(merged_rows(spark, data_dir).select(*MERGED_COLUMNS))
+        return None
     matched = (ratings.join(readers.select("user_id"), "user_id", "left_semi")
                .join(books.select("isbn"), "isbn", "left_semi")).cache()
     n_rows = matched.count()
@@ -141,9 +141,22 @@ def merged_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         stats.update({c: (row[f"n_{c}"] or 0, row[f"d_{c}"]) for c in cols})
     dups = pf.duplicate_count(matched.select("user_id", "isbn", "book_rating")).first()["duplicates"]
     matched.unpersist()
-    types = {**{f.name: f.dataType.simpleString() for f in readers.schema.fields},
-             **{f.name: f.dataType.simpleString() for f in books.schema.fields},
-             **{f.name: f.dataType.simpleString() for f in ratings.schema.fields}}
+    return n_rows, stats, dups
+
+
+def merged_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the raw merged rows: type, nulls, null share, distinct values; plus duplicates.
+
+    Computed from :func:`merged_column_stats` (no wide join) when readers and
+    books are unique by key; otherwise profiled on the materialised join.
+    """
+    computed = merged_column_stats(spark, data_dir)
+    if computed is None:
+        return _profile_wide(merged_rows(spark, data_dir).select(*MERGED_COLUMNS))
+    n_rows, stats, dups = computed
+    t = core_tables(spark, data_dir)
+    types = {f.name: f.dataType.simpleString()
+             for name in ("readers", "books", "ratings") for f in t[name].schema.fields}
     rows = [(c, types[c], n_rows, n_rows - stats[c][0], stats[c][0],
              100.0 * stats[c][0] / n_rows if n_rows else None, stats[c][1], dups) for c in MERGED_COLUMNS]
     return spark.createDataFrame(rows, "column_name string, data_type string, n_rows bigint, non_null bigint, "
