@@ -201,6 +201,10 @@ def clean_interactions_script(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def clean_interactions_app(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                           report: bool = True) -> DataFrame:
-    """Merged rows cleaned by the interactive rules (shifted rows repaired), written as a table."""
+                           report: bool = False) -> DataFrame:
+    """Merged rows cleaned by the interactive rules (shifted rows repaired), written as a table.
+
+    Required columns are checked before the join. ``report`` logs null counts
+    before and after cleaning, as the batch job does by default.
+    """
     return _clean_and_write(spark, data_dir, "app", output_dir, report)
