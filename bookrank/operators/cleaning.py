@@ -123,9 +123,10 @@ def rating_weights(ratings: DataFrame, readers: DataFrame, books: DataFrame) ->
     bulk account is one row per partition) and then matched to readers.
     Reader attributes at rating grain are reader rows weighted by ``n_rows``.
     """
-    counted = (ratings.select("user_id", "isbn").join(books.select("isbn"), "isbn", "left_semi")
+    # Inner joins on the key columns: a repeated catalog key repeats merged rows, so it counts twice here too.
+    counted = (ratings.select("user_id", "isbn").join(books.select("isbn"), "isbn")
                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows")))
-    return counted.join(readers.select("user_id"), "user_id", "left_semi")
+    return counted.join(readers.select("user_id").distinct(), "user_id")
 
 
 def weighted_band_statistics(df: DataFrame, col: str, weight: str) -> tuple[float | None, float | None]:

@@ -177,3 +177,34 @@ def test_clean_interactions_against_sql(spark, sf001, tmp_path, preset):
         else:
             assert int(m - s) <= r.age <= int(m + s) and r.age == int(r.age)
     assert all(len(v) == 1 for v in ages.values())
+
+
+def test_repeated_keys_follow_merged_row_semantics(spark, tmp_path):
+    """With a repeated reader and a repeated ISBN (made-up rows), profiles and counts still equal the SQL."""
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, "a, b, c", 30.0), (1, "x, y, z", 40.0), (2, None, None), (3, "p, q, n/a", 95.0)],
+                          "user_id bigint, location string, age double").write.parquet(f"{folder}/readers.parquet")
+    spark.createDataFrame([("01", "T One", "Ann", "1999", "P", None, None, None),
+                           ("01", "T One", "Bob", "2001", None, None, None, None),
+                           ("02", "Two", None, "Gallimard", "Q", None, None, None)],
+                          ", ".join(f"{c} string" for c in ["isbn", "book_title", "book_author",
+                                                            "year_of_publication", "publisher", "image_url_s",
+                                                            "image_url_m", "image_url_l"])).write.parquet(
+        f"{folder}/books.parquet")
+    spark.createDataFrame([(1, "01", 5), (1, "01", 5), (2, "02", None), (3, "01", 0), (3, "09", 7), (4, "02", 3)],
+                          "user_id bigint, isbn string, book_rating int").write.parquet(f"{folder}/ratings.parquet")
+    con = duck_for_core(folder)
+    for job, sql in [(prof.merged_table_profile, prof.MERGED_TABLE_PROFILE_SQL), (prof.age_summary, prof.AGE_SUMMARY_SQL),
+                     (prof.age_value_counts, prof.AGE_VALUE_COUNTS_SQL), (prof.top_authors, prof.TOP_AUTHORS_SQL),
+                     (prof.title_author_stats, prof.TITLE_AUTHOR_STATS_SQL),
+                     (prof.top_countries_share, prof.TOP_COUNTRIES_SHARE_SQL),
+                     (prof.cleaning_counts, prof.CLEANING_COUNTS_SQL)]:
+        assert_same_rows(job(spark, folder).collect(), con.execute(sql).fetchall())
+
+
+def duck_for_core(folder: str):
+    import duckdb
+    con = duckdb.connect()
+    for t in ("readers", "books", "ratings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
+    return con
