@@ -20,14 +20,42 @@ def item_norms(cells: DataFrame, item: str, value: str = "value") -> DataFrame:
     return cells.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
 
 
+DENSE_ITEMS = 4000
+
+
+def _cosine_from_gram(cells: DataFrame, item: str, user: str, value: str) -> DataFrame:
+    """All-pairs cosine through the Gram entries of the cell matrix (items numbered in name order)."""
+    from bookrank.operators.factorization import gram_entries
+
+    spark = cells.sparkSession
+    names = [r[0] for r in cells.select(item).distinct().orderBy(item).collect()]
+    ids = spark.createDataFrame(list(enumerate(names)), f"item_id int, {item} string")
+    coded = cells.join(F.broadcast(ids), item).select(user, "item_id", F.col(value).cast("double").alias("value"))
+    entries = gram_entries(coded, user, len(names))
+    norms = entries.where(F.col("i") == F.col("j")).select(F.col("i").alias("_k"), F.sqrt("v").alias("_n"))
+    off = entries.where(F.col("i") < F.col("j"))
+    return (off.join(norms.withColumnRenamed("_k", "i").withColumnRenamed("_n", "_ni"), "i")
+            .join(norms.withColumnRenamed("_k", "j").withColumnRenamed("_n", "_nj"), "j")
+            .join(F.broadcast(ids.select(F.col("item_id").alias("i"), F.col(item).alias("item_a"))), "i")
+            .join(F.broadcast(ids.select(F.col("item_id").alias("j"), F.col(item).alias("item_b"))), "j")
+            .select("item_a", "item_b", (F.col("v") / (F.col("_ni") * F.col("_nj"))).alias("similarity")))
+
+
 def cosine_pairs(cells: DataFrame, item: str, user: str, value: str = "value",
-                 left_items: DataFrame | None = None, right_items: DataFrame | None = None) -> DataFrame:
+                 left_items: DataFrame | None = None, right_items: DataFrame | None = None,
+                 dense_items: int = DENSE_ITEMS) -> DataFrame:
     """``(item_a, item_b, similarity)`` for unordered pairs ``item_a < item_b`` with a shared user.
 
     ``left_items``/``right_items`` (one column, ``item``) restrict the sides
     before the join, so lookups for a few items do not pay for all pairs.
-    Pairs whose dot product is 0 do not appear.
+    For all pairs over at most ``dense_items`` items, the dot products are
+    the entries of the Gram matrix, computed by per-bucket BLAS products or
+    the join, whichever is cheaper (the id table broadcast here is bounded
+    by ``dense_items``). Pairs whose dot product is 0 do not appear.
     """
+    if left_items is None and right_items is None:
+        if cells.select(item).distinct().count() <= dense_items:
+            return _cosine_from_gram(cells, item, user, value)
     a = cells.select(F.col(item).alias("item_a"), F.col(user).alias("_u"), F.col(value).alias("_va"))
     b = cells.select(F.col(item).alias("item_b"), F.col(user).alias("_u"), F.col(value).alias("_vb"))
     if left_items is not None:

@@ -303,3 +303,25 @@ def test_small_table_helpers(spark):
     assert [r.book_id for r in preview(named, ["book_id"], 2).collect()] == [1, 1]
     assert [r.book_title for r in list_keys(named, "book_title").collect()] == ["a", "c"]
     assert [r.book_title for r in list_keys(named, "book_title", 1).collect()] == ["a"]
+
+
+def test_cosine_pairs_dense_branch_matches_numpy(spark):
+    rng = np.random.default_rng(8)
+    mat = rng.integers(1, 10, (60, 12)).astype(float)  # every user rates every title: BLAS branch
+    mat[:, 5] = 0.0
+    rows = [(f"t{i:02d}", u, float(mat[u, i])) for u in range(60) for i in range(12) if mat[u, i]]
+    df = spark.createDataFrame(rows, "book_title string, user_id bigint, value double")
+    from bookrank.operators.factorization import _dense_block_entries
+    coded = df.select("user_id", F.expr("int(substr(book_title, 2))").alias("item_id"), "value")
+    gram = mat.T @ mat
+    for r in _dense_block_entries(coded, "user_id", 12, "item_id").collect():
+        assert r.i <= r.j and math.isclose(r.v, gram[r.i, r.j], rel_tol=1e-12)
+    got = {(r.item_a, r.item_b): r.similarity for r in sim.cosine_pairs(df, "book_title", "user_id").collect()}
+    norms = np.linalg.norm(mat, axis=0)
+    for i in range(12):
+        for j in range(i + 1, 12):
+            if i == 5 or j == 5:
+                assert (f"t{i:02d}", f"t{j:02d}") not in got
+            else:
+                want = mat[:, i] @ mat[:, j] / (norms[i] * norms[j])
+                assert math.isclose(got[(f"t{i:02d}", f"t{j:02d}")], want, rel_tol=1e-12)
