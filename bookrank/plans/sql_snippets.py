@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL statements of the jobs."""
+"""DuckDB expressions shared by the SQL statements that state the jobs' results."""
 
 # Batch-rule text normalisation: spaces to '_', outer white space removed, lower case.
 NORM = "lower(regexp_replace(replace({c}, ' ', '_'), '^\\s+|\\s+$', '', 'g'))"

@@ -84,7 +84,7 @@ def _check(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     _check(spark, sf001, job, sql)
 
 
@@ -97,7 +97,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_rows_match_sql_statement(spark, odd_dir, job, sql):
     _check(spark, odd_dir, job, sql)
 
 
