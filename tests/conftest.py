@@ -27,7 +27,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bookrank-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bookrank-test-ckpt-"))
     yield session
 
 
