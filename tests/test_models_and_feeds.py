@@ -220,3 +220,49 @@ def test_load_dataset_checks_required_columns(spark, tmp_path):
     spark.createDataFrame([(1, "1")], "user_id bigint, isbn string").write.parquet(str(tmp_path / "ratings.parquet"))
     with pytest.raises(ValueError, match="ratings.book_rating"):
         load_dataset(spark, str(tmp_path))
+
+
+def _write_part(spark, rows, schema, folder, name):
+    tmp = folder / f"_{name}"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp))
+    os.rename(next(tmp.glob("*.parquet")), folder / f"{name}.parquet")
+
+
+def test_streaming_popular_books_restart(spark, tmp_path):
+    from bookrank.streaming import popular_books
+    from bookrank.sources.tables import BOOKS_SCHEMA, RATINGS_SCHEMA, READERS_SCHEMA
+    dims, src = tmp_path / "dims", tmp_path / "src"
+    dims.mkdir()
+    src.mkdir()
+    # Made-up readers, books and two deliveries of ratings (one unknown reader, one unknown book).
+    _write_part(spark, [(1, "x", 30.0), (2, "y", 40.0)], READERS_SCHEMA, dims, "readers")
+    _write_part(spark, [("a", "A", None, "1999", None, None, None, None),
+                        ("b", "B", None, "2000", None, None, None, None)], BOOKS_SCHEMA, dims, "books")
+    first = [(1, "a", 4), (2, "a", 6), (1, "b", 9), (9, "a", 1)]
+    second = [(2, "b", 3), (1, "a", None), (2, "z", 5), (2, "a", 8)]
+    _write_part(spark, first, RATINGS_SCHEMA, src, "ratings-1")
+    root = str(tmp_path / "run")
+    popular_books.run_until_caught_up(popular_books.start(spark, str(src), str(dims), f"{root}/ck", f"{root}/sink"))
+    _write_part(spark, second, RATINGS_SCHEMA, src, "ratings-2")
+    popular_books.run_until_caught_up(popular_books.start(spark, str(src), str(dims), f"{root}/ck", f"{root}/sink"))
+    got = [(r.rank, r.book_title, r.num_ratings, r.avg_rating)
+           for r in popular_books.current_ranking(spark, f"{root}/sink", min_count=1, n=5).orderBy("rank").collect()]
+    assert got == [(1, "A", 3, 6.0), (2, "B", 2, 6.0)]
+
+
+def test_streaming_daily_changes_carry_watermark_across_batches(spark, tmp_path):
+    from bookrank.streaming import daily_changes
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up feed: the second delivery holds a change 3 days older than the newest seen before it.
+    first = [(1, 1, "i", 5, "upsert", _ts(10), _ts(10, 1)), (2, 1, "j", None, "delete", _ts(11), _ts(11, 1))]
+    second = [(3, 2, "k", 4, "upsert", _ts(8), _ts(12)), (4, 2, "k", 6, "upsert", _ts(10, 30), _ts(12, 5)),
+              (2, 1, "j", None, "delete", _ts(11), _ts(11, 1))]
+    _write_part(spark, first, RATING_UPDATES_SCHEMA, src, "rating_updates-1")
+    root = str(tmp_path / "run")
+    daily_changes.run_until_caught_up(daily_changes.start(spark, str(src), f"{root}/ck", f"{root}/sink"))
+    _write_part(spark, second, RATING_UPDATES_SCHEMA, src, "rating_updates-2")
+    daily_changes.run_until_caught_up(daily_changes.start(spark, str(src), f"{root}/ck", f"{root}/sink"))
+    got = {r.day.day: (r.n_changes, r.n_upserts, r.n_deletes, r.n_dropped_late)
+           for r in daily_changes.current_counts(spark, f"{root}/sink").collect()}
+    assert got == {8: (0, 0, 0, 1), 10: (2, 2, 0, 0), 11: (1, 0, 1, 0)}
