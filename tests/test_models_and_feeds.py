@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import math
 import datetime as dt
 import os
 import random
@@ -266,3 +267,14 @@ def test_streaming_daily_changes_carry_watermark_across_batches(spark, tmp_path)
     got = {r.day.day: (r.n_changes, r.n_upserts, r.n_deletes, r.n_dropped_late)
            for r in daily_changes.current_counts(spark, f"{root}/sink").collect()}
     assert got == {8: (0, 0, 0, 1), 10: (2, 2, 0, 0), 11: (1, 0, 1, 0)}
+
+
+def test_item_block_scoring_matches_user_blocks(spark):
+    from bookrank.plans.svd_jobs import recommend
+    _, pairs = _matrix(spark, seed=9, users=15, items=40)
+    model = fz.fit_svd(pairs, "user_id", "book_title", "strength", 5, dense_items=20)  # user-side solver
+    seen = pairs.where("strength > 0").select("user_id", "book_title")
+    by_users = sorted(tuple(r) for r in recommend(model, seen, 4).collect())
+    by_items = sorted(tuple(r) for r in recommend(model, seen, 4, item_block_min_items=1).collect())
+    assert [r[:3] for r in by_users] == [r[:3] for r in by_items]
+    assert all(math.isclose(a[3], b[3], rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(by_users, by_items))
