@@ -474,3 +474,16 @@ FROM range(50) g(bin) CROSS JOIN s LEFT JOIN b ON b.bin = g.bin
 def year_density(spark: SparkSession, data_dir: str, points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian KDE of the same years, on the histogram's count scale."""
     return pf.kernel_density(_app_years(spark, data_dir), "y", points, bins)
+
+
+YEAR_DENSITY_SQL = """
+WITH v AS (SELECT year_of_publication::DOUBLE AS y FROM (""" + APP_ROWS.replace(
+    "b.year_of_publication", PARSE_INT.format(c="b.year_of_publication") + " AS year_of_publication") + """)
+           WHERE year_of_publication > 1800),
+s AS (SELECT count(*) AS n, min(y) AS lo, max(y) AS hi, stddev_samp(y) AS sd FROM v),
+h AS (SELECT *, sd * pow(n, -0.2) AS bw FROM s WHERE sd > 0),
+g AS (SELECT t.i AS point, lo + t.i * (hi - lo) / 199 AS x FROM h, range(200) t(i))
+SELECT g.point::INTEGER AS point, g.x,
+       sum(exp(-0.5 * pow((g.x - v.y) / h.bw, 2))) * ((h.hi - h.lo) / 50) / (h.bw * sqrt(2 * pi())) AS density
+FROM g CROSS JOIN v CROSS JOIN h GROUP BY g.point, g.x, h.hi, h.lo, h.bw
+"""

@@ -50,6 +50,7 @@ CASES = [
     (prof.most_rated_title_author, prof.MOST_RATED_TITLE_AUTHOR_SQL),
     (prof.title_group_stats, prof.TITLE_GROUP_STATS_SQL),
     (prof.year_histogram, prof.YEAR_HISTOGRAM_SQL),
+    (prof.year_density, prof.YEAR_DENSITY_SQL),
     (ij.active_core, ij.ACTIVE_CORE_SQL),
     (ij.users_with_distinct_titles, ij.USERS_WITH_DISTINCT_TITLES_SQL),
     (ij.interaction_strength, ij.INTERACTION_STRENGTH_SQL),
