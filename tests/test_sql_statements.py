@@ -209,3 +209,21 @@ def duck_for_core(folder: str):
     for t in ("readers", "books", "ratings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
     return con
+
+
+def test_impute_reader_age_against_sql_band(spark, sf001):
+    """Valid ages are kept; every other reader gets a whole number in the band of the SQL statistics."""
+    got = cj.impute_reader_age(spark, sf001).collect()
+    con = duck_for(sf001)
+    m, s = con.execute("SELECT quantile_cont(a, 0.5), stddev_samp(a) FROM (SELECT CASE WHEN age BETWEEN 10 AND 90 "
+                       "THEN age END AS a FROM readers)").fetchone()
+    raw = dict(con.execute("SELECT user_id, age FROM readers").fetchall())
+    assert len(got) == len(raw)
+    for r in got:
+        orig = raw[r.user_id]
+        if orig is not None and 10 <= orig <= 90:
+            assert r.age == orig and not r.imputed
+        else:
+            assert r.imputed and int(m - s) <= r.age <= int(m + s) and r.age == int(r.age)
+    again = {r.user_id: r.age for r in cj.impute_reader_age(spark, sf001).collect()}
+    assert again == {r.user_id: r.age for r in got}
