@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookrank.llm.text import split_at_matches, starts, whole_text
+from bookrank.llm.text import any_of, split_at_matches, starts, whole_text
 
 # Words are runs of ASCII letters, digits and non-ASCII characters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -52,18 +52,18 @@ def _creative_commons() -> list[Signature]:
     return [Signature("cc0-1.0", r"cc0(?:[\s-]1\.0)?|creative commons zero", 0.95), *rules]
 
 
-# Keyword (in lower case) -> rules in order of priority.
+# Keywords (in lower case, any of them) -> rules in order of priority.
 SIGNATURES: dict[str, list[Signature]] = {
     "general public": [
         *_versions(r"(?:gnu )?affero general public licen[sc]e", "agpl", ("1.0", "3.0")),
         *_versions(r"(?:gnu )?(?:lesser|library) general public licen[sc]e", "lgpl", ("2.0", "2.1", "3.0")),
         *_versions(r"(?:gnu )?general public licen[sc]e", "gpl", ("1.0", "2.0", "3.0")),
     ],
-    "gpl": [*_versions("agpl", "agpl", ("1.0", "3.0")), *_versions("lgpl", "lgpl", ("2.0", "2.1", "3.0")),
+    "gpl v|gpl-|gplv|gnu gpl|gpl 2|gpl 3|the gpl|lgpl|agpl": [*_versions("agpl", "agpl", ("1.0", "3.0")), *_versions("lgpl", "lgpl", ("2.0", "2.1", "3.0")),
             *_versions("gpl", "gpl", ("1.0", "2.0", "3.0"))],
     "free documentation": _versions(r"(?:gnu )?free documentation licen[sc]e", "gfdl", ("1.1", "1.2", "1.3")),
     "apache": _versions(r"apache(?: software)? licen[sc]e", "apache", ("1.0", "1.1", "2.0")),
-    "mit": [Signature("mit", r"mit(?:/x11)? licen[sc]e|licen[sc]ed under (?:the )?mit", 0.95)],
+    "mit licen|mit/x11|under mit|under the mit": [Signature("mit", r"mit(?:/x11)? licen[sc]e|licen[sc]ed under (?:the )?mit", 0.95)],
     "permission is hereby granted": [
         Signature("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", 1.0)],
     "permission to use, copy": [
@@ -76,7 +76,7 @@ SIGNATURES: dict[str, list[Signature]] = {
     "redistribution and use": [
         Signature("bsd", r"redistribution and use in source and binary forms, with or without modification", 1.0)],
     "creative commons": _creative_commons(),
-    "cc": _creative_commons(),
+    "cc by|cc-by|cc0": _creative_commons(),
     "mozilla": _versions(r"mozilla public licen[sc]e", "mpl", ("1.0", "1.1", "2.0")),
     "eclipse": [*_versions(r"eclipse public licen[sc]e", "epl", ("1.0", "2.0")),
                 *_versions(r"eclipse distribution licen[sc]e", "edl", ("1.0",))],
@@ -90,9 +90,9 @@ SIGNATURES: dict[str, list[Signature]] = {
     "open data": [Signature("odbl-1.0", r"open data(?:base| commons open database) licen[sc]e|odbl", 0.95),
                   Signature("odc-by-1.0", r"open data commons attribution licen[sc]e", 0.95)],
     "zlib": [Signature("zlib", r"zlib(?:/libpng)? licen[sc]e", 0.95)],
-    "isc": [Signature("isc", r"isc licen[sc]e", 0.95)],
+    "isc licen": [Signature("isc", r"isc licen[sc]e", 0.95)],
     "python": _versions(r"python software foundation licen[sc]e", "psf", ("2.0",)),
-    "php": _versions(r"php licen[sc]e", "php", ("3.0", "3.01")),
+    "php licen": _versions(r"php licen[sc]e", "php", ("3.0", "3.01")),
     "postgresql": [Signature("postgresql", r"postgresql licen[sc]e", 0.95)],
     "unlicense": [Signature("unlicense", r"the unlicen[sc]e|released under (?:the )?unlicen[sc]e", 0.95)],
     "wtfpl": [Signature("wtfpl", r"wtfpl", 0.95)],
@@ -148,11 +148,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
     for n, phrase in enumerate(PHRASES):
         parts = phrase.split(" ")
         pattern = f"(?<!{LETTER})" + f"{GAP}++".join(f"(?i:{p})" for p in parts) + f"(?!{LETTER})"
-        present = F.col("low").contains(parts[0]) & F.col("low").contains(parts[-1])
+        present = F.col("low").rlike(f"{parts[0]}{GAP}+{parts[1]}")
         columns[f"p{n}"] = F.when(present, split_at_matches(F.col("body"), pattern)).otherwise(F.array(F.lit("")))
-    for n, (keyword, rules) in enumerate(SIGNATURES.items()):
+    for n, (keywords, rules) in enumerate(SIGNATURES.items()):
+        held = any_of([F.col("low").contains(k) for k in keywords.split("|")])
         pattern = f"(?i)(?<![a-z0-9])(?:{'|'.join(f'(?:{r.pattern})' for r in rules)})(?![a-z0-9])"
-        columns[f"s{n}"] = F.when(F.col("low").contains(keyword), split_at_matches(F.col("body"), pattern)).otherwise(
+        columns[f"s{n}"] = F.when(held, split_at_matches(F.col("body"), pattern)).otherwise(
             F.array(F.lit("")))
     cut = body.select(id_column, "n_words", *[c.alias(name) for name, c in columns.items()])
 

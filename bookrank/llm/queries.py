@@ -6,8 +6,10 @@ Every function takes ``(spark, data_dir)`` and covers the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bookrank.llm import licenses, mixing, pii, quality_rules
+from bookrank.llm import (language_model, licenses, line_dedup, mixing, near_dedup, packing, pii, quality_rules,
+                          substring_dedup, topk)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +34,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices of every document: labels, places and confidence."""
     return licenses.license_report(documents(spark, data_dir))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    return line_dedup.line_dedup_report(documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 4,096 tokens."""
+    return packing.packing_report(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return topk.search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-identical documents over shingles of four words; one of each group is kept."""
+    return near_dedup.near_duplicate_groups(documents(spark, data_dir), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that occur earlier in the corpus."""
+    return substring_dedup.passage_report(documents(spark, data_dir))
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled as good and free of toxic language."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it passes."""
+    return language_model.score_quality(documents(spark, data_dir), trusted_ids(spark, data_dir))
