@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookrank.llm.hashing import text_groups
-from bookrank.llm.text import Scratch, whole_text
+from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
 SYMBOLS = 128
 ORDER = 3
@@ -117,7 +117,7 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     text all pass. Repeated rows get repeated results; other columns are not read.
     """
     scratch = Scratch(docs.sparkSession, "perplexity")
-    ids = trusted_ids.select(id_column).distinct()
+    ids = sent_whole_if_small(scratch.save(trusted_ids.select(id_column).distinct()))
     rows = docs.select(F.col(id_column), F.col(language), F.col(text))
     scores = scratch.save(log_losses(rows, rows.join(ids, id_column, "left_semi"), text))
 

@@ -89,5 +89,13 @@ class Scratch:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def sent_whole_if_small(ids: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
+    """A written table of ids, sent to every executor if it has at most ``max_rows`` rows.
+
+    That keeps a large table on the other side of a join where it is; more ids are joined by a shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
 def any_of(conditions: list[Column]) -> Column:
     return functools.reduce(lambda a, b: a | b, conditions)
