@@ -8,8 +8,11 @@ smallest. This keeps gaps of many sizes open, so later pieces find one they fill
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from bookrank.llm.text import whole_text
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# Words whose ids a worker remembers, and the longest such word in bytes.
-CACHE_WORDS, CACHE_BYTES = 1_000_000, 64
+# A worker forgets the ids of words once it knows this many, or after a word of this many bytes.
+CACHE_WORDS, CACHE_BYTES = 500_000, 10_000
 _SEPARATOR = "\x01"
 
 
@@ -30,64 +33,112 @@ class WordTokenizer:
     """Ids of whole texts from a tokenizer whose tokens never span white space.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so
-    each distinct word is encoded once and remembered.
+    each distinct word is encoded once and remembered. Words of letters only,
+    with or without a full stop or comma, need none of the tokenizer's regular
+    expressions and take a shorter way.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            definition = file.read()
+        self.model = Tokenizer.from_str(definition)
+        self.plain = Tokenizer.from_str(self._without_expressions(definition))
+        vocabulary = self.model.get_vocab()
+        suffix = self.model.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         ids = lambda text: self.model.encode(text, add_special_tokens=False).ids
         self.separator = ids(_SEPARATOR)
-        if ids("one two.") != ids("one") + ids("two") + ids(".") or len(self.separator) != 1:
-            raise ValueError(f"{path}: tokens of this tokenizer depend on the white space between words")
+        sample = ids("Straße") + ids("one") + ids(".")
+        if ids("Straße one.") != sample or self._plain_ids(["Straße", "one"])[0].tolist() != sample[:-1] or len(self.separator) != 1:
+            raise ValueError(f"{path}: needs a tokenizer with marked word ends that drops white space")
         self.forget()
 
+    @staticmethod
+    def _without_expressions(definition: str) -> str:
+        """The same tokenizer for texts of plain words: splits at white space and does without patterns."""
+        parts = json.loads(definition)
+        for name, own in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
+            steps = (parts[name] or {}).get(own, [])
+            parts[name] = {"type": "Sequence", own: [s for s in steps if s["type"] in ("Lowercase", "ByteLevel")]}
+        parts["pre_tokenizer"]["pretokenizers"].insert(0, {"type": "WhitespaceSplit"})
+        return json.dumps(parts)
+
     def forget(self) -> None:
         self.place: dict[bytes, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [0]
-
-    def _encode(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word; joined in runs, as a call for each word costs more than the word."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        out: list[list[int]] = []
-        for i in range(0, len(texts), 200):
-            run = texts[i:i + 200]
-            ids = np.array(self.model.encode_batch_fast([f" {_SEPARATOR} ".join(run)], add_special_tokens=False)[0].ids)
+        self.holds_long = False
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters only, and how many each has."""
+        runs = [" ".join(words[i:i + 500]) for i in range(0, len(words), 500)]
+        ids = np.array([i for e in self.plain.encode_batch_fast(runs, add_special_tokens=False) for i in e.ids], np.uint32)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0)
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words; joined in runs, as a call for each costs more than the word."""
+        out: list[np.ndarray] = []
+        for i in range(0, len(words), 200):
+            run = words[i:i + 200]
+            ids = np.array(self.model.encode(f" {_SEPARATOR} ".join(run), add_special_tokens=False).ids, np.uint32)
             parts = np.split(ids, np.flatnonzero(ids == self.separator[0]))
             if len(parts) == len(run):
                 out += [parts[0], *(p[1:] for p in parts[1:])]
             else:  # a word holds the separator itself
-                out += [e.ids for e in self.model.encode_batch_fast(run, add_special_tokens=False)]
-        return out
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.place]
-        for word, ids in zip(new, self._encode(new), strict=True):
-            self.place[word] = len(self.ends) - 1
-            self.ids.append(np.asarray(ids, np.uint32))
-            self.ends.append(self.ends[-1] + len(ids))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text."""
-        if len(self.place) > CACHE_WORDS:
-            self.forget()
-        rows = [t.encode("utf-8", "replace").split() for t in texts]
-        self._learn({w for row in rows for w in row if len(w) <= CACHE_BYTES})
-        self.ids = [np.concatenate(self.ids)]
-        known, ends = self.ids[0], np.array(self.ends)
-        out = []
-        for row in rows:
-            if any(len(w) > CACHE_BYTES for w in row):
-                long = dict(zip(over := [w for w in row if len(w) > CACHE_BYTES], self._encode(over), strict=True))
-                parts = [long[w] if w in long else known[ends[self.place[w]]:ends[self.place[w] + 1]] for w in row]
-                out.append(np.concatenate(parts).astype(np.uint32))
+                out += [np.array(self.model.encode(w, add_special_tokens=False).ids, np.uint32) for w in run]
+        return np.concatenate([np.zeros(0, np.uint32), *out]), np.array([len(x) for x in out], np.int64)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _ids_of(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of remembered words one after the other, and how many each has."""
+        begin, size = self.ends[place], self.ends[place + 1] - self.ends[place]
+        return self.ids[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())], size
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remembers distinct new words."""
+        stems = [w[:-1] if w[-1] in b".," else w for w in words]
+        texts = b" ".join(stems).decode("utf-8", "replace")
+        normal = unicodedata.is_normalized("NFC", texts)
+        plain, ended, other = {}, {b".": [], b",": []}, []
+        for word, stem, text in zip(words, stems, texts.split(" "), strict=True):
+            if not (normal and text.isalpha()):
+                other.append(word)
                 continue
-            place = np.fromiter(map(self.place.__getitem__, row), np.int64, len(row))
-            begin, size = ends[place], ends[place + 1] - ends[place]
-            shift = np.repeat(begin - (np.cumsum(size) - size), size)
-            out.append(known[shift + np.arange(len(shift))])
-        return out
+            if stem not in self.place:
+                plain[stem] = text
+            if stem is not word:
+                ended[word[-1:]].append(word)
+        self._remember(list(plain), *self._plain_ids(list(plain.values())))
+        other += [mark for mark in ended if mark not in self.place and mark not in other]
+        self._remember(other, *self._other_ids([w.decode("utf-8", "replace") for w in other]))
+        for mark, own in ended.items():
+            pairs = np.full((len(own), 2), self.place[mark])
+            pairs[:, 0] = [self.place[w[:-1]] for w in own]
+            ids, size = self._ids_of(pairs.ravel())
+            self._remember(own, ids, size[0::2] + size[1::2])
+        self.holds_long |= max(map(len, words)) > CACHE_BYTES
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and how many each text has."""
+        if len(self.place) > CACHE_WORDS or self.holds_long:
+            self.forget()
+        rows = [t.as_buffer().to_pybytes().split() for t in texts]
+        words = list(chain.from_iterable(rows))
+        place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(place < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            place[unknown] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
+        ids, size = self._ids_of(place)
+        total = np.concatenate([[0], np.cumsum(size)])
+        return ids, np.diff(total[np.cumsum([0, *map(len, rows)])])
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -111,7 +162,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows, start, length, ids = [], [], [], []
-                for r, tokens in enumerate(_loaded[tokenizer].encode(batch.column("body").to_pylist())):
+                joined, sizes = _loaded[tokenizer].encode(batch.column("body"))
+                for r, tokens in enumerate(np.split(joined, np.cumsum(sizes)[:-1])):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     for a in range(0, len(tokens), sequence_tokens):
                         piece = tokens[a:a + sequence_tokens]
