@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bookrank.llm.graph import connected_components
 from bookrank.llm.hashing import constants, mix, text_groups
-from bookrank.llm.text import Scratch, whole_text
+from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
 BUCKETS, BAND = 128, 4
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
@@ -135,7 +135,7 @@ def _confirmed(pairs: DataFrame, body: DataFrame, shingle_words: int, min_percen
                     keep.append(100 * both >= min_percent * (len(x) + len(y) - both))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    ids = sent_whole_if_small(scratch.save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
     sets = scratch.save(body.join(ids, "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles array<bigint>"))
     links = scratch.save(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                          .mapInArrow(compare, "a bigint, b bigint"))

@@ -25,7 +25,7 @@ from bookrank.llm.text import whole_text
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # A worker forgets the ids of words once it knows this many, or after a word of this many bytes.
-CACHE_WORDS, CACHE_BYTES = 500_000, 10_000
+CACHE_WORDS, CACHE_BYTES = 800_000, 10_000
 _SEPARATOR = "\x01"
 
 
@@ -141,9 +141,6 @@ class WordTokenizer:
         return ids, np.diff(total[np.cumsum([0, *map(len, rows)])])
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
                  text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Tokenizes texts and cuts them into pieces of at most ``sequence_tokens``.
@@ -156,13 +153,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
     body = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("body"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _loaded:
-            _loaded[tokenizer] = WordTokenizer(tokenizer)
+        # Loaded anew for each task, so that workers waiting for a next one hold no memory.
+        model = WordTokenizer(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows, start, length, ids = [], [], [], []
-                joined, sizes = _loaded[tokenizer].encode(batch.column("body"))
+                joined, sizes = model.encode(batch.column("body"))
                 for r, tokens in enumerate(np.split(joined, np.cumsum(sizes)[:-1])):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     for a in range(0, len(tokens), sequence_tokens):
