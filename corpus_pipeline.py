@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookrank.llm import language_model, line_dedup, mixing, near_dedup, packing, queries
-from bookrank.llm.text import Scratch
+from bookrank.llm.text import Scratch, sent_whole_if_small
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose id is not in ``dropped``; texts are shuffled only where that list is long."""
+    ids = Scratch(docs.sparkSession, "dropped").save(dropped.select("doc_id"))
+    return docs.join(sent_whole_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose perplexity passes the limit of their language."""
     verdicts = language_model.score_quality(docs, queries.trusted_ids(spark, data_dir))
-    return docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, verdicts.where("NOT kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +36,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    groups = near_dedup.near_duplicate_groups(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_dedup.near_duplicate_groups(docs).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; repeats are rows of their own."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    taken = Scratch(spark, "mix").save(mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, "doc_id").withColumn("copies", copies).select(docs.columns)
+    return docs.join(sent_whole_if_small(taken), "doc_id").withColumn("copies", copies).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
