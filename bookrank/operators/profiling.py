@@ -204,11 +204,12 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         return spark.createDataFrame([], schema)
     lo, hi = float(stats["lo"]), float(stats["hi"])
     width = (hi - lo) / bins
-    if width == 0:
-        b = F.lit(0)
-    else:
-        b = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    counts = df.where(F.col(col).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"))
+    # A value belongs to the last bin whose lower edge it reaches. Comparing with the edges
+    # themselves keeps values that stand on an edge in the right bin, which a rounded quotient does not.
+    edges = F.array(*[F.lit(lo + i * width) for i in range(1, bins)]) if width else F.array().cast("array<double>")
+    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    b = F.size(F.filter(edges, lambda e: e <= F.col("v")))
+    counts = values.groupBy(b.alias("bin")).agg(F.sum("n").alias("n_rows"))
     axis = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (axis.join(counts, "bin", "left")
             .select("bin",

@@ -14,18 +14,19 @@ from bookrank.operators import evaluation as ev
 from bookrank.operators import interactions as ia
 from bookrank.plans.common import SEED
 from bookrank.plans.interaction_jobs import SCRIPT_CORE_SQL, script_core_rows
+from bookrank.sources.storage import materialize
 
 KS = (5, 10)
 
 
 def _core_pairs(spark, data_dir):
-    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct().cache()
+    pairs = materialize(script_core_rows(spark, data_dir).select("user_id", "book_title").distinct(), "shared-rows")
     return ia.filter_by_frequency(pairs, "user_id", 2)
 
 
 def _holdout(spark, data_dir):
     split = ia.holdout_last(_core_pairs(spark, data_dir), "user_id", "book_title", 0.2)
-    return split.cache()
+    return materialize(split, "shared-rows")
 
 
 def _popularity(split: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def recall_at_k_popularity(spark: SparkSession, data_dir: str, ks: tuple[int, ..
 def sample_negatives(spark: SparkSession, data_dir: str, size: int = 100, seed: int = SEED) -> DataFrame:
     """Per core reader, a seeded uniform sample of up to ``size`` core titles they have not rated."""
     # Users, catalog and history all derive from the core pairs: compute them once.
-    pairs = script_core_rows(spark, data_dir).select("user_id", "book_title").distinct().cache()
+    pairs = materialize(script_core_rows(spark, data_dir).select("user_id", "book_title").distinct(), "shared-rows")
     return ev.sample_unrated(pairs.select("user_id").distinct(), pairs.select("book_title").distinct(),
                              pairs, "user_id", "book_title", size, seed)
 

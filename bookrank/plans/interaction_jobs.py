@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookrank.operators import interactions as ia
 from bookrank.plans.common import SEED, interaction_rows
 from bookrank.plans.sql_snippets import APP_ROWS, SCRIPT_ROWS
+from bookrank.sources.storage import materialize
 
 # Batch-rule core: users with more than 200 merged rows, then titles with more than 50 of their rows.
 SCRIPT_MIN_USER_ROWS = 201
@@ -23,13 +24,13 @@ def script_core_rows(spark: SparkSession, data_dir: str, min_user: int = SCRIPT_
                      min_title: int = SCRIPT_MIN_TITLE_ROWS) -> DataFrame:
     rows = interaction_rows(spark, data_dir, "script")
     # Persisted: the jobs built on the core read it several times (cells, norms, catalogs, histories).
-    return ia.active_core(rows, "user_id", "book_title", min_user, min_title).persist()
+    return materialize(ia.active_core(rows, "user_id", "book_title", min_user, min_title), "shared-rows")
 
 
 def app_core_rows(spark: SparkSession, data_dir: str, min_user: int = APP_MIN_USER_RATINGS,
                   min_title: int = APP_MIN_TITLE_RATINGS) -> DataFrame:
     rows = interaction_rows(spark, data_dir, "app")
-    return ia.active_core(rows, "user_id", "book_title", min_user, min_title, F.col("book_rating")).persist()
+    return materialize(ia.active_core(rows, "user_id", "book_title", min_user, min_title, F.col("book_rating")), "shared-rows")
 
 
 def active_core(spark: SparkSession, data_dir: str, min_user: int = SCRIPT_MIN_USER_ROWS,
@@ -118,7 +119,7 @@ def modelled_rows(spark: SparkSession, data_dir: str, min_titles: int = APP_MIN_
     rows = interaction_rows(spark, data_dir, "app")
     users = ia.users_with_distinct_items(rows, "user_id", "book_title", min_titles).select("user_id")
     # Persisted: the SVD jobs read these rows for the strengths and again for the seen titles.
-    return rows.join(users, "user_id", "left_semi").persist()
+    return materialize(rows.join(users, "user_id", "left_semi"), "shared-rows")
 
 
 def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:

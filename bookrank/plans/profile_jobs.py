@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookrank.functions import text as tx
 from bookrank.operators import profiling as pf
-from bookrank.operators.ranking import top_n
+from bookrank.operators.ranking import group_positions, top_n
 from bookrank.plans.common import CURRENT_YEAR, cleaned, core_tables, merged_rows, table
 from bookrank.plans.sql_snippets import (APP_ROWS, COUNTRY_SCRIPT, MERGED, NORM, PARSE_INT, SCRIPT_ROWS,
                                          SCRIPT_YEAR)
@@ -464,8 +464,8 @@ YEAR_HISTOGRAM_SQL = """
 WITH v AS (SELECT year_of_publication::DOUBLE AS y FROM (""" + APP_ROWS.replace(
     "b.year_of_publication", PARSE_INT.format(c="b.year_of_publication") + " AS year_of_publication") + """) WHERE year_of_publication > 1800),
 s AS (SELECT min(y) AS lo, max(y) AS hi, (max(y) - min(y)) / 50 AS w FROM v),
-b AS (SELECT CASE WHEN w = 0 THEN 0 ELSE least(floor((y - lo) / w), 49) END::INTEGER AS bin, count(*) AS n
-      FROM v, s GROUP BY 1)
+b AS (SELECT CASE WHEN w = 0 THEN 0 ELSE len(list_filter(range(1, 50), lambda i: lo + i * w <= y)) END::INTEGER AS bin,
+      count(*) AS n FROM v, s GROUP BY 1)
 SELECT g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper, coalesce(n, 0) AS n_rows
 FROM range(50) g(bin) CROSS JOIN s LEFT JOIN b ON b.bin = g.bin
 """
@@ -487,3 +487,26 @@ SELECT g.point::INTEGER AS point, g.x,
        sum(exp(-0.5 * pow((g.x - v.y) / h.bw, 2))) * ((h.hi - h.lo) / 50) / (h.bw * sqrt(2 * pi())) AS density
 FROM g CROSS JOIN v CROSS JOIN h GROUP BY g.point, g.x, h.hi, h.lo, h.bw
 """
+
+
+def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the books, ratings and readers tables and of their join, in a fixed order."""
+    tables = core_tables(spark, data_dir)
+    by_rating = ["user_id", "isbn", F.col("book_rating").asc_nulls_last()]
+    shown = {"books": (tables["books"], ["isbn"]), "readers": (tables["readers"], ["user_id"]),
+             "ratings": (tables["ratings"], by_rating), "merged": (merged_rows(spark, data_dir), by_rating)}
+    parts = [top_n(df, order, n, "row_no").withColumn("table_name", F.lit(name)) for name, (df, order) in shown.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.select("table_name", "row_no", "user_id", "isbn", "book_rating", "location", "age", "book_title", "book_author",
+                       "year_of_publication", "publisher", "image_url_s", "image_url_m", "image_url_l")
+
+
+def rating_changes_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers by number of rating changes and deletes in the change feed; redelivered changes count once."""
+    changes = table(spark, data_dir, "rating_updates").select("update_id", "user_id", "op").dropDuplicates(["update_id"])
+    counts = changes.groupBy("user_id").agg(F.count("*").alias("n_changes"), F.count_if(F.col("op") == "delete").alias("n_deletes"))
+    order = [F.col("n_changes").desc(), F.col("n_deletes").desc(), F.col("user_id").asc()]
+    ranked = group_positions(counts, [], order, pos_col="rank", size_col=None)
+    return ranked.select(F.col("rank").cast("bigint").alias("rank"), "user_id", "n_changes", "n_deletes")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bookrank.sources.tables import SCHEMAS
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files in ``folder`` read as a stream (new files become new micro-batches)."""
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A table's Parquet files read as a stream.
+
+    Takes ``<name>*.parquet`` in ``folder``, each a single file or a folder of part files;
+    files that arrive later join later micro-batches.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder}/{name}*.parquet"))
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -25,7 +29,9 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All batches written to ``sink`` (with ``batch_id``), or an empty table."""
     try:
         return spark.read.parquet(sink)
-    except Exception:  # the sink folder does not exist before the first batch
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no folder before the first batch
+            raise
         return spark.createDataFrame([], schema + ", batch_id int")
 
 

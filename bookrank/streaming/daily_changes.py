@@ -2,12 +2,10 @@
 
 A change is too late when its ``changed_at`` is more than the allowed delay
 (2 days) earlier than the greatest ``changed_at`` among changes received
-before it. That is a per-record watermark. Redelivered changes are removed
-by the stream's de-duplication on ``update_id`` (bounded by a watermark on
-arrival time, since copies arrive shortly after the original). Inside each
-micro-batch the greatest earlier event time is a distributed running
-maximum over arrival order, seeded with the maximum of all earlier batches,
-which each batch records in the sink next to its daily counts.
+before it. The stream records each micro-batch of changes once, whatever the
+order in which files arrive; redelivered changes and lateness are settled over
+all recorded changes in order of arrival time, by a distributed running
+maximum. So the counts do not depend on how the feed is cut into files.
 """
 
 from __future__ import annotations
@@ -22,8 +20,7 @@ from bookrank.sources.storage import scratch_path
 from bookrank.streaming.common import read_sink, run_until_caught_up, table_stream, write_batch
 
 ALLOWED_DELAY = dt.timedelta(days=2)
-_DAILY_SCHEMA = "day date, n_changes bigint, n_upserts bigint, n_deletes bigint, n_dropped_late bigint"
-_PROGRESS_SCHEMA = "max_changed_at timestamp"
+_LOG_SCHEMA = "update_id bigint, op string, changed_at timestamp, received_at timestamp"
 
 
 def classify_batch(batch: DataFrame, prior_max, delay: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
@@ -37,39 +34,26 @@ def classify_batch(batch: DataFrame, prior_max, delay: dt.timedelta = ALLOWED_DE
 
 def daily_counts(classified: DataFrame) -> DataFrame:
     kept = ~F.col("late")
-    return (classified.groupBy(F.to_date("changed_at").alias("day"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
+    return (classified.groupBy(utc_day.alias("day"))
             .agg(F.count_if(kept).alias("n_changes"),
                  F.count_if(kept & (F.col("op") == "upsert")).alias("n_upserts"),
                  F.count_if(kept & (F.col("op") == "delete")).alias("n_deletes"),
                  F.count_if(F.col("late")).alias("n_dropped_late")))
 
 
-def _process(spark: SparkSession, sink: str, delay: dt.timedelta):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = read_sink(spark, f"{sink}/progress", _PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
-        prior = progress.agg(F.max("max_changed_at")).first()[0]
-        classified = classify_batch(batch, prior, delay).cache()
-        write_batch(daily_counts(classified), f"{sink}/daily", batch_id)
-        write_batch(classified.agg(F.max("changed_at").alias("max_changed_at")), f"{sink}/progress", batch_id)
-        classified.unpersist()
-    return handle
-
-
-def start(spark: SparkSession, source_dir: str, checkpoint: str, sink: str,
-          delay: dt.timedelta = ALLOWED_DELAY, available_now: bool = True):
-    changes = (table_stream(spark, source_dir, "rating_updates")
-               .withWatermark("received_at", "1 day")
-               .dropDuplicatesWithinWatermark(["update_id"]))
+def start(spark: SparkSession, source_dir: str, checkpoint: str, sink: str, available_now: bool = True):
+    """Start the query; each micro-batch records its changes in a folder of its own."""
+    changes = table_stream(spark, source_dir, "rating_updates").select("update_id", "op", "changed_at", "received_at")
     writer = (changes.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_process(spark, sink, delay)))
+              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    log = read_sink(spark, f"{sink}/daily", _DAILY_SCHEMA)
-    return log.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                    ("n_changes", "n_upserts", "n_deletes", "n_dropped_late")])
+def current_counts(spark: SparkSession, sink: str, delay: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
+    changes = read_sink(spark, sink, _LOG_SCHEMA).drop("batch_id").dropDuplicates(["update_id"])
+    return daily_counts(classify_batch(changes, None, delay))
 
 
 def streaming_daily_rating_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

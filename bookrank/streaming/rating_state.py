@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookrank.sources.storage import scratch_path
+from bookrank.sources.storage import scratch_path, write_parquet
 from bookrank.streaming.common import read_sink, run_until_caught_up, table_stream, write_batch
 
 _SINK_SCHEMA = ("user_id bigint, isbn string, latest struct<changed_at: timestamp, update_id: bigint, "
@@ -43,10 +43,10 @@ def current_state(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def streaming_rating_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the stream over the change feed until caught up and return the state table."""
+    """Run the stream over the change feed until caught up, write the state table and return it."""
     root = work_dir or scratch_path(spark, "rating_state")
     run_until_caught_up(start(spark, data_dir, f"{root}/checkpoint", f"{root}/sink"))
-    return current_state(spark, f"{root}/sink")
+    return write_parquet(current_state(spark, f"{root}/sink"), f"{root}/state")
 
 
 STREAMING_RATING_STATE_SQL = """
