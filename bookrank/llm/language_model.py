@@ -6,8 +6,8 @@ and probabilities have at most 128**3 entries however large the corpus is: all
 trusted text is counted on the executors, and the finished table is small enough
 to go to each of them, where every document is scored whole.
 
-A document goes if its perplexity lies above a high quantile of the trusted
-documents in its language.
+A document goes if its perplexity lies above a high quantile of trusted documents
+in its language that the model has not been trained on.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
 SYMBOLS = 128
 ORDER = 3
-# Share of a language's trusted documents that the limit lets pass.
-QUANTILE = 0.999
+# Share of a language's trusted documents that the limit lets pass. Where few are known, the
+# limit lies at least this many standard deviations above their mean.
+QUANTILE, MIN_DEVIATIONS = 0.999, 4
+# One in this many trusted documents sets the limits; the others train the model.
+HELD_OUT = 5
 # Short texts are noisy: a score is drawn to the mean of its language as if the text had this many more bytes of average text.
 PRIOR_BYTES = 200
 # Bytes of non-ASCII characters share the places of control characters, which texts hardly use.
@@ -119,14 +122,17 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     scratch = Scratch(docs.sparkSession, "perplexity")
     ids = sent_whole_if_small(scratch.save(trusted_ids.select(id_column).distinct()))
     rows = docs.select(F.col(id_column), F.col(language), F.col(text))
-    scores = scratch.save(log_losses(rows, rows.join(ids, id_column, "left_semi"), text))
+    held_out = F.pmod(F.xxhash64(id_column), F.lit(HELD_OUT)) == 0
+    scores = scratch.save(log_losses(rows, rows.where(~held_out).join(ids, id_column, "left_semi"), text))
 
-    trusted = scores.join(ids, id_column, "left_semi").where("n_bytes > 0")
+    trusted = scores.where(held_out & (F.col("n_bytes") > 0)).join(ids, id_column, "left_semi")
     pulled = lambda mean: (F.col("log_loss") * F.col("n_bytes") + mean * PRIOR_BYTES) / (F.col("n_bytes") + PRIOR_BYTES)
     means = trusted.groupBy(language).agg((F.sum(F.col("log_loss") * F.col("n_bytes")) / F.sum("n_bytes")).alias("mean"))
     limits = (trusted.join(means, trusted[language].eqNullSafe(means[language])).drop(means[language])
               .withColumn("score", pulled(F.col("mean"))).groupBy(language)
-              .agg(F.first("mean").alias("mean"), F.percentile_approx("score", quantile, 100_000).alias("limit"), F.count("*").alias("n")))
+              .agg(F.first("mean").alias("mean"), F.greatest(
+                  F.percentile_approx("score", quantile, 100_000),
+                  F.avg("score") + MIN_DEVIATIONS * F.coalesce(F.stddev_samp("score"), F.lit(0.0))).alias("limit"), F.count("*").alias("n")))
     limits = scratch.save(limits)
     overall = limits.agg(F.try_divide(F.sum(F.col("mean") * F.col("n")), F.sum("n")), F.max("limit")).first()
     mean, limit = (F.coalesce(c, F.lit(x if x is not None else 1e9)) for c, x in zip(("mean", "limit"), overall, strict=True))

@@ -25,7 +25,7 @@ from bookrank.llm.text import whole_text
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # A worker forgets the ids of words once it knows this many, or after a word of this many bytes.
-CACHE_WORDS, CACHE_BYTES = 800_000, 10_000
+CACHE_WORDS, CACHE_BYTES = 300_000, 10_000
 _SEPARATOR = "\x01"
 
 
@@ -156,8 +156,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
         # Loaded anew for each task, so that workers waiting for a next one hold no memory.
         model = WordTokenizer(tokenizer)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 250):
+                batch = whole.slice(at, 250)
                 rows, start, length, ids = [], [], [], []
                 joined, sizes = model.encode(batch.column("body"))
                 for r, tokens in enumerate(np.split(joined, np.cumsum(sizes)[:-1])):
@@ -169,6 +169,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
                     [batch.column("id").take(pa.array(rows, pa.int64())),
                      pa.array(np.array(start, np.int64) // sequence_tokens, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(length, pa.int64()), pa.array(ids, pa.binary())], ["id", "piece", "start", "length", "ids"])
+        pa.default_memory_pool().release_unused()
 
     id_type = body.schema["id"].dataType.simpleString()
     pieces = body.mapInArrow(cut, f"id {id_type}, piece int, start bigint, length bigint, ids binary")
