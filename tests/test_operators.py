@@ -325,3 +325,9 @@ def test_cosine_pairs_dense_branch_matches_numpy(spark):
             else:
                 want = mat[:, i] @ mat[:, j] / (norms[i] * norms[j])
                 assert math.isclose(got[(f"t{i:02d}", f"t{j:02d}")], want, rel_tol=1e-12)
+
+
+def test_histogram_puts_values_on_edges_in_the_upper_bin(spark):
+    """1950 to 2060 in 50 bins of 2.2 years: 1983 is the lower edge of bin 15."""
+    df = spark.createDataFrame([(1950.0,), (1983.0,), (2005.0,), (2049.0,), (2060.0,)], "y double")
+    assert {r.bin for r in pf.histogram(df, "y", 50).collect() if r.n_rows} == {0, 15, 25, 45, 49}
