@@ -86,7 +86,7 @@ class TextGroup:
         return self.hashes(begin, end, fold_case), np.searchsorted(begin, self.rows)
 
 
-def text_groups(texts: pa.Array) -> Iterator[TextGroup]:
+def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[TextGroup]:
     """The rows of a text column without nulls, in groups of bounded size."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -94,6 +94,6 @@ def text_groups(texts: pa.Array) -> Iterator[TextGroup]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        last = max(row + 1, int(np.searchsorted(at, at[row] + GROUP_BYTES, side="right")) - 1)
+        last = max(row + 1, int(np.searchsorted(at, at[row] + group_bytes, side="right")) - 1)
         yield TextGroup(row, data[at[row]:at[last]], at[row:last + 1] - at[row])
         row = last

@@ -1,10 +1,10 @@
 """Quality filter by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model predicts each character from the two before it and is trained on
-trusted text. Characters are taken from an alphabet of 128 symbols, so counts
-and probabilities have at most 128**3 entries however large the corpus is: all
-trusted text is counted on the executors, and the finished table is small enough
-to go to each of them, where every document is scored whole.
+The model predicts each byte of a text from the four before it and is trained on
+all trusted text. Counts, discounts and probabilities are Spark tables keyed by
+gram, so the model grows with the variety of the text. For scoring, a loss is
+written as a sum of table entries. The most frequent entries go to every
+executor; documents look up the others, if there are any, by a join.
 
 A document goes if its perplexity lies above a high quantile of trusted documents
 in its language that the model has not been trained on.
@@ -13,17 +13,21 @@ in its language that the model has not been trained on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookrank.llm.hashing import text_groups
+from bookrank.llm.hashing import TextGroup, text_groups
 from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
-SYMBOLS = 128
-ORDER = 3
+ORDER = 5
+# Most entries of the model that are sent to every executor, at 12 bytes each.
+SENT_ENTRIES = 8_000_000
+# Bytes whose grams are sorted at a time.
+SLICE = 1 << 21
 # Share of a language's trusted documents that the limit lets pass. Where few are known, the
 # limit lies at least this many standard deviations above their mean.
 QUANTILE, MIN_DEVIATIONS = 0.999, 4
@@ -31,82 +35,178 @@ QUANTILE, MIN_DEVIATIONS = 0.999, 4
 HELD_OUT = 5
 # Short texts are noisy: a score is drawn to the mean of its language as if the text had this many more bytes of average text.
 PRIOR_BYTES = 200
-# Bytes of non-ASCII characters share the places of control characters, which texts hardly use.
-_SYMBOL = np.where(np.arange(256) < 128, np.arange(256), np.arange(256) % 32).astype(np.int32)
-_SYMBOL[[9, 11, 12, 13]] = ord(" ")
-START = ord("\n")
+# Marks entries for a gram that comes before the predicted byte.
+CONTEXT = 1 << 62
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """Number of the three symbols that end at every byte; the text starts as after a line break."""
-    s = np.concatenate([[START] * (ORDER - 1), _SYMBOL[data]])
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+def _grams(group: TextGroup) -> Iterator[np.ndarray]:
+    """The last ``ORDER`` bytes up to each byte as one number, slice by slice; every row starts as after line breaks."""
+    data, lead = group.bytes.tobytes(), b"\n" * (ORDER - 1)
+    padded = np.frombuffer(b"".join(lead + data[a:b] for a, b in pairwise(group.rows.tolist())), np.uint8)
+    places = np.arange(len(data)) + np.repeat(np.arange(1, len(group.rows)) * (ORDER - 1), np.diff(group.rows))
+    for first in range(0, len(places), SLICE):
+        at = places[first:first + SLICE]
+        gram = padded[at].astype(np.int64)
+        for k in range(1, ORDER):
+            gram |= padded[at - k].astype(np.int64) << (8 * k)
+        yield gram
 
 
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(gram, n)`` over all rows: each task counts its rows, then the counts are added by gram."""
+    """``(gram, n)`` over all rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
-            for group in text_groups(batch.column("body")):
-                seen, n = np.unique(_grams(group.bytes), return_counts=True)
-                total[seen] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["gram", "n"])
+            for group in text_groups(batch.column("body"), SLICE):
+                for grams in _grams(group):
+                    seen, n = np.unique(grams, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["gram", "n"])
 
     return docs.select(whole_text(text).alias("body")).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last symbol given those before: discounted counts, the rest spread like ``lower``."""
-    n = [max(int((counts == k).sum()), 1) for k in range(1, 5)]
+def _discount(grams: DataFrame) -> Column:
+    """What is taken from a count of 1, 2, and 3 or more, by how many grams have small counts."""
+    n = [max(x, 1) for x in grams.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()]
     y = n[0] / (n[0] + 2 * n[1])
-    discounts = np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0, [0, 1, 2, 3])
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    return np.where(total > 0, (counts - taken) / seen + taken.sum(axis=-1, keepdims=True) / seen * lower, lower)
+    one, two, more = (float(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1, k)) for k in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probabilities from counts of all grams, of the same shape.
+def _key(gram: str, length: int) -> Column:
+    """Number of a gram that also tells its length."""
+    return F.col(gram) + F.lit(1 << (8 * length))
 
-    Shorter contexts use the number of different symbols before a gram, not its count.
-    """
-    kinds = [counts]
-    while kinds[-1].ndim > 1:
-        kinds.append((kinds[-1] > 0).sum(axis=0) if len(kinds) == 1 else (counts > 0).any(axis=0).sum(axis=0))
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(kinds):
-        p = _interpolate(level, p)
-    return p
 
+def kneser_ney(counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Entries ``(key, n, bits)`` whose sum is the loss -log2 p of a byte after those before it.
 
-def log_losses(docs: DataFrame, trusted: DataFrame, text: str = "text") -> DataFrame:
+    ``counts`` has the grams of full length. Shorter grams count in how many
+    different ways they are preceded. A byte's loss is the sum over all grams that end
+    with it and, marked as context, all that end before it; unknown ones add nothing.
+    """
+    levels = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << (8 * length)) - 1)
+        levels.append(scratch.save(levels[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))))
+
+    # Single bytes share what is taken from them evenly among all 256.
+    single = levels.pop()
+    taken = _discount(single)
+    total, rest = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(taken), F.lit(0.0))).first()
+    p = (F.coalesce(F.col("n") - taken, F.lit(0.0)) + rest / 256) / total if total else F.lit(1 / 256)
+    lower = scratch.save(counts.sparkSession.range(256).select(F.col("id").alias("gram")).join(single, "gram", "left")
+                         .select("gram", F.lit(2**62).alias("n"), p.alias("p")))
+    entries = lower.select(_key("gram", 1).alias("key"), "n", (-F.log2("p")).alias("bits"))
+
+    for length in range(2, ORDER + 1):
+        grams = levels.pop()
+        taken = _discount(grams)
+        before = F.shiftright("gram", 8).alias("context")
+        contexts = scratch.save(grams.groupBy(before).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left")))
+        shorter = F.col("gram").bitwiseAND((1 << (8 * (length - 1))) - 1)
+        p = (F.col("n") - taken) / F.col("total") + F.col("left") * F.col("p_shorter")
+        known = scratch.save(grams.select("*", before, shorter.alias("shorter")).join(contexts, "context")
+                             .join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("p_shorter")), "shorter")
+                             .select("gram", "n", p.alias("p"), (F.log2("left") + F.log2("p_shorter") - F.log2(p)).alias("bits")))
+        entries = (entries.union(known.select(_key("gram", length), "n", "bits"))
+                   .union(contexts.select(_key("context", length - 1) + F.lit(CONTEXT), "total", -F.log2("left"))))
+        lower = known
+    return entries
+
+
+def _entry_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of all entries that the losses of ``grams`` consist of."""
+    for length in range(1, ORDER + 1):
+        size = 1 << (8 * length)
+        yield (grams & (size - 1)) + size
+        if length < ORDER:
+            yield ((grams >> 8) & (size - 1)) + (size + CONTEXT)
+
+
+class SentEntries:
+    """Entries held by every executor, sorted by key."""
+
+    def __init__(self, table: pa.Table):
+        keys = table.column("key").to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.bits = keys[order], table.column("bits").to_numpy()[order].astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of every key (0 if it is not here), and whether it is here."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        here = self.keys[at] == keys
+        return np.where(here, self.bits[at], 0), here
+
+    def losses(self, grams: np.ndarray) -> np.ndarray:
+        return sum(self.find(keys)[0] for keys in _entry_keys(grams))
+
+
+def _frequent(entries: DataFrame, most: int) -> Column:
+    """Picks the entries with the highest counts, at most ``most`` (and those of single bytes)."""
+    power = F.floor(F.log2("n")).cast("int")
+    least = 62
+    for row in sorted(entries.groupBy(power.alias("power")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        least = row.power
+    return power >= least
+
+
+def _joined_bits(body: DataFrame, others: DataFrame, sent) -> DataFrame:
+    """``(text_key, more)``: for every text, the sum of the entries that were not sent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, group in enumerate(g for r in range(batch.num_rows) for g in text_groups(batch.column("body").slice(r, 1))):
+                for part, grams in enumerate(_grams(group)):
+                    seen, n = np.unique(grams, return_counts=True)
+                    for kind, keys in enumerate(_entry_keys(seen)):
+                        away = ~sent.value.find(keys)[1]
+                        key, at = np.unique(keys[away], return_inverse=True)
+                        times = np.bincount(at, n[away], len(key)).astype(np.int64)
+                        text_key = pa.array(np.full(len(key), batch.column("text_key")[row].as_py()), pa.int64())
+                        yield pa.RecordBatch.from_arrays([text_key, pa.array(np.full(len(key), part)), pa.array(key), pa.array(times)],
+                                                         ["text_key", "part", "key", "times"])
+
+    found = body.mapInArrow(run, "text_key bigint, part bigint, key bigint, times bigint").join(others, "key")
+    # Equal texts give equal rows, which count once.
+    return (found.groupBy("text_key", "part", "key").agg(F.first(F.col("times") * F.col("bits")).alias("bits"))
+            .groupBy("text_key").agg(F.sum("bits").alias("more")))
+
+
+def log_losses(docs: DataFrame, trusted: DataFrame, text: str = "text", sent_entries: int = SENT_ENTRIES) -> DataFrame:
     """All columns of ``docs`` but the text, with ``n_bytes`` and ``log_loss``, the mean -log2 probability of a byte.
 
     The model is trained on every text of ``trusted``. Null and empty texts have a loss of 0.
+    ``sent_entries`` bounds what executors hold of the model; the result does not depend on it.
     """
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    for row in count_grams(trusted, text).toLocalIterator():
-        counts[row.gram] = row.n
-    loss = -np.log2(kneser_ney(counts.reshape([SYMBOLS] * ORDER))).astype(np.float32).ravel()
-    table = docs.sparkSession.sparkContext.broadcast(loss)
+    scratch = Scratch(docs.sparkSession, "language-model")
+    entries = scratch.save(kneser_ney(scratch.save(count_grams(trusted, text)), scratch))
+    frequent = _frequent(entries, sent_entries)
+    sent = docs.sparkSession.sparkContext.broadcast(SentEntries(entries.where(frequent).select("key", "bits").toArrow()))
     others = [c for c in docs.columns if c not in (text, "n_bytes", "log_loss")]
-    schema = docs.select(*others, F.lit(0).cast("bigint").alias("n_bytes"), F.lit(0.0).alias("log_loss")).schema
+    body = docs.select(*others, F.xxhash64(whole_text(text)).alias("text_key"), whole_text(text).alias("body"))
+    result = body.drop("body").select("*", F.lit(0).cast("bigint").alias("n_bytes"), F.lit(0.0).alias("bits")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, bits = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for group in text_groups(batch.column(len(others))):
-                sums = np.concatenate([[0], np.cumsum(table.value[_grams(group.bytes)], dtype=np.float64)])
+            for group in text_groups(batch.column("body"), SLICE):
+                sums = [np.zeros(1)]
+                for grams in _grams(group):
+                    seen, at = np.unique(grams, return_inverse=True)
+                    sums.append(sums[-1][-1] + np.cumsum(sent.value.losses(seen)[at], dtype=np.float64))
                 size.append(np.diff(group.rows))
-                bits.append(np.diff(sums[group.rows]))
-            size, bits = np.concatenate(size), np.concatenate(bits)
+                bits.append(np.diff(np.concatenate(sums)[group.rows]))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(size), pa.array(bits / np.maximum(size, 1))], schema.names)
-
-    return docs.select(*others, whole_text(text).alias("whole text")).mapInArrow(run, schema)
+                [*batch.columns[:-1], pa.array(np.concatenate(size)), pa.array(np.concatenate(bits))], result.names)
+
+    scores, total = body.mapInArrow(run, result), F.col("bits")
+    rest = entries.where(~frequent).select("key", "bits")
+    if not rest.isEmpty():
+        more = scratch.save(_joined_bits(body.select("text_key", "body"), rest, sent))
+        scores, total = scores.join(more, "text_key", "left"), total + F.coalesce("more", F.lit(0.0))
+    return scores.select(*others, "n_bytes", (total / F.greatest("n_bytes", F.lit(1))).alias("log_loss"))
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, text: str = "text",

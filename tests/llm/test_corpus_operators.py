@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from bookrank.llm import language_model, line_dedup, mixing, near_dedup, packing, substring_dedup, topk
+from bookrank.llm.text import Scratch
 from tests.llm.rows import documents
 
 PASSAGE = " ".join(f"w{i}" for i in range(60))
@@ -141,10 +142,22 @@ def test_perplexity_filter_on_held_out_labels(spark, data_root):
     assert sum(kept[1]) >= 0.95 * len(kept[1]) and sum(kept[0]) <= 0.35 * len(kept[0])
 
 
-def test_kneser_ney_sums_to_one():
-    counts = np.random.default_rng(1).poisson(0.05, (language_model.SYMBOLS,) * 3)
-    p = language_model.kneser_ney(counts)
-    assert np.allclose(p.sum(axis=-1), 1) and (p > 0).all()
+def test_kneser_ney_sums_to_one(spark, tables):
+    scratch = Scratch(spark, "test-model")
+    model = language_model.SentEntries(
+        language_model.kneser_ney(language_model.count_grams(tables[1]), scratch).select("key", "bits").toArrow())
+    for context in (b"\n\n\n\n", b"the ", b" th\xff", b"\x00\x01\x02\x03"):
+        p = 2.0 ** -model.losses((int.from_bytes(context) << 8) + np.arange(256))
+        assert np.isclose(p.sum(), 1, atol=1e-4) and (p > 0).all()
+
+
+def test_losses_do_not_depend_on_what_executors_hold(tables):
+    for docs in tables:
+        docs = docs.select("doc_id", "text").union(docs.select("doc_id", "text").where("doc_id < 9"))
+        whole, joined = (sorted(language_model.log_losses(docs, docs.where("doc_id % 3 > 0"), sent_entries=n).collect())
+                         for n in (language_model.SENT_ENTRIES, 200))
+        assert [r[:2] for r in whole] == [r[:2] for r in joined]
+        assert np.allclose([r.log_loss for r in whole], [r.log_loss for r in joined], atol=1e-5)
 
 
 def test_empty_tables(spark):
