@@ -7,7 +7,8 @@ spans get the same hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,21 @@ _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def frees_memory(run: Callable) -> Callable:
+    """A function for ``mapInArrow`` that gives memory back to the system after its last batch.
+
+    Spark keeps Python workers for later tasks; without this they hold on to the most they ever used.
+    """
+    def run_and_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run_and_free
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits; one-to-one."""
     x = x ^ (x >> np.uint64(33))

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookrank.llm.hashing import TextGroup, text_groups
+from bookrank.llm.hashing import TextGroup, frees_memory, text_groups
 from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
 ORDER = 5
 # Most entries of the model that are sent to every executor, at 12 bytes each.
 SENT_ENTRIES = 8_000_000
 # Bytes whose grams are sorted at a time.
-SLICE = 1 << 21
+SLICE = 1 << 20
 # Share of a language's trusted documents that the limit lets pass. Where few are known, the
 # limit lies at least this many standard deviations above their mean.
 QUANTILE, MIN_DEVIATIONS = 0.999, 4
@@ -61,7 +61,7 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
                     seen, n = np.unique(grams, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["gram", "n"])
 
-    return docs.select(whole_text(text).alias("body")).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select(whole_text(text).alias("body")).mapInArrow(frees_memory(run), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _discount(grams: DataFrame) -> Column:
@@ -201,7 +201,7 @@ def log_losses(docs: DataFrame, trusted: DataFrame, text: str = "text", sent_ent
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(np.concatenate(size)), pa.array(np.concatenate(bits))], result.names)
 
-    scores, total = body.mapInArrow(run, result), F.col("bits")
+    scores, total = body.mapInArrow(frees_memory(run), result), F.col("bits")
     rest = entries.where(~frequent).select("key", "bits")
     if not rest.isEmpty():
         more = scratch.save(_joined_bits(body.select("text_key", "body"), rest, sent))

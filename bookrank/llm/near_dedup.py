@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookrank.llm.graph import connected_components
-from bookrank.llm.hashing import constants, mix, text_groups
+from bookrank.llm.hashing import constants, frees_memory, mix, text_groups
 from bookrank.llm.text import Scratch, sent_whole_if_small, whole_text
 
 BUCKETS, BAND = 128, 4
@@ -101,7 +101,7 @@ def sketch(body: DataFrame, shingle_words: int) -> DataFrame:
                      _lists([next(bands) if len(s) else none for s in sets])],
                     ["id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return body.mapInArrow(run, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
+    return body.mapInArrow(frees_memory(run), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
@@ -124,21 +124,11 @@ def _confirmed(pairs: DataFrame, body: DataFrame, shingle_words: int, min_percen
             for first, sets in shingle_sets(batch.column("body"), shingle_words):
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(sets)), _lists(sets)], ["id", "shingles"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                keep = []
-                for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                    x, y = (v.values.to_numpy(zero_copy_only=False) for v in (x, y))
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= min_percent * (len(x) + len(y) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     ids = sent_whole_if_small(scratch.save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
-    sets = scratch.save(body.join(ids, "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles array<bigint>"))
+    sets = scratch.save(body.join(ids, "id", "left_semi").mapInArrow(frees_memory(full_sets), "id bigint, shingles array<bigint>"))
+    both = F.size(F.array_intersect("x", "y"))
     links = scratch.save(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                         .mapInArrow(compare, "a bigint, b bigint"))
+                         .where(100 * both >= min_percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
     scratch.drop(sets)
     return links
 

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookrank.llm.hashing import frees_memory
 from bookrank.llm.text import whole_text
 
 SEQUENCE_TOKENS = 4096
@@ -169,10 +170,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
                     [batch.column("id").take(pa.array(rows, pa.int64())),
                      pa.array(np.array(start, np.int64) // sequence_tokens, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(length, pa.int64()), pa.array(ids, pa.binary())], ["id", "piece", "start", "length", "ids"])
-        pa.default_memory_pool().release_unused()
 
     id_type = body.schema["id"].dataType.simpleString()
-    pieces = body.mapInArrow(cut, f"id {id_type}, piece int, start bigint, length bigint, ids binary")
+    pieces = body.mapInArrow(frees_memory(cut), f"id {id_type}, piece int, start bigint, length bigint, ids binary")
     return pieces.withColumnRenamed("id", id_column)
 
 
@@ -236,7 +236,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, lengt
             columns |= {"sequence_id": pa.array(placed[:, 0] + first), "offset": pa.array(placed[:, 1])}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return dealt.mapInArrow(place, dealt.schema)
+    return dealt.mapInArrow(frees_memory(place), dealt.schema)
 
 
 def default_tokenizer() -> str:
