@@ -40,12 +40,15 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core; threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             definition = file.read()
         self.model = Tokenizer.from_str(definition)
         self.plain = Tokenizer.from_str(self._without_expressions(definition))
+        self.plain.model = self.model.model
         vocabulary = self.model.get_vocab()
         suffix = self.model.model.end_of_word_suffix
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -59,13 +62,13 @@ class WordTokenizer:
 
     @staticmethod
     def _without_expressions(definition: str) -> str:
-        """The same tokenizer for texts of plain words: splits at white space and does without patterns."""
+        """The steps before the model for texts of plain words: splits at white space and does without patterns."""
         parts = json.loads(definition)
         for name, own in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
             steps = (parts[name] or {}).get(own, [])
             parts[name] = {"type": "Sequence", own: [s for s in steps if s["type"] in ("Lowercase", "ByteLevel")]}
         parts["pre_tokenizer"]["pretokenizers"].insert(0, {"type": "WhitespaceSplit"})
-        return json.dumps(parts)
+        return json.dumps(parts | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}})
 
     def forget(self) -> None:
         self.place: dict[bytes, int] = {}
