@@ -15,6 +15,7 @@ still in different groups are compared with each other, so no link is lost.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,6 +118,25 @@ def _likely(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _digest(bands: str) -> list[Column]:
+    """The lowest four bits of every register, those of sixteen registers in one number."""
+    low = F.lit(0x000F_000F_000F_000F)
+    part = lambda band, k: F.shiftleft(F.get(bands, F.lit(band)).bitwiseAND(low), 4 * k)
+    return [functools.reduce(Column.bitwiseOR, [part(first + k, k) for k in range(4)]).alias(f"digest_{first}")
+            for first in range(0, BUCKETS // BAND, 4)]
+
+
+def _possible_registers(min_percent: int, prefix: str) -> Column:
+    """Whether the digests of a pair leave room for an estimate that ``_likely`` accepts; drops no pair that it would keep."""
+    def unequal(name: str) -> Column:
+        x = F.col(name).bitwiseXOR(F.col(prefix + name))
+        folded = functools.reduce(Column.bitwiseOR, [F.shiftrightunsigned(x, k) for k in (1, 2, 3)], x)
+        return F.bit_count(folded.bitwiseAND(F.lit(0x1111_1111_1111_1111)))
+
+    names = [f"digest_{first}" for first in range(0, BUCKETS // BAND, 4)]
+    return functools.reduce(Column.__add__, map(unequal, names)) <= (1 - min_percent / 100 + MARGIN) * BUCKETS
+
+
 def _confirmed(pairs: DataFrame, body: DataFrame, shingle_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
     """Pairs whose full sets reach the required similarity. Only texts of such pairs are read again."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +203,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     sizes = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
     largest = (sizes.groupBy("band", "value").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("band", "value", F.col("top.component").alias("largest")))
-    split = placed.join(largest, ["band", "value"])
+    split = placed.join(largest, ["band", "value"]).join(sketches.select("id", *_digest("bands")), "id")
+    digests = [c for c in split.columns if c.startswith("digest_")]
     others = (split.where("component != largest")
-              .select("band", "value", F.col("id").alias("a"), F.col("n_shingles").alias("a_size"), F.col("component").alias("a_group")))
+              .select("band", "value", F.col("id").alias("a"), F.col("n_shingles").alias("a_size"),
+                      F.col("component").alias("a_group"), *[F.col(c).alias(f"a_{c}") for c in digests]))
     across = (split.join(others, ["band", "value"])
-              .where((F.col("component") != F.col("a_group")) & _possible_size(min_percent, "n_shingles", "a_size"))
+              .where((F.col("component") != F.col("a_group")) & _possible_size(min_percent, "n_shingles", "a_size")
+                     & _possible_registers(min_percent, "a_"))
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = scratch.save(_likely(across.join(tried, ["a", "b"], "left_anti"), sketches, min_percent))
