@@ -142,6 +142,14 @@ def strength_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", "book_title", F.col("strength_sum").alias("strength")))
 
 
+def recommendation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(kind, key)``: every reader and title that the factor model can be asked about."""
+    rows = modelled_rows(spark, data_dir)
+    kinds = [rows.select(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("key"))
+             for kind, column in (("reader", "user_id"), ("title", "book_title"))]
+    return kinds[0].unionByName(kinds[1]).where("key IS NOT NULL").distinct()
+
+
 def stratified_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Modelled readers' (reader, title) pairs, about 20% of each reader's held out as test."""
     return ia.stratified_split(strength_pairs(spark, data_dir), "user_id", "book_title", test_fraction, seed).select(

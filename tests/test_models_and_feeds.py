@@ -72,6 +72,39 @@ def test_model_round_trip(spark, tmp_path):
     assert np.allclose(a.score, b.score)
 
 
+def test_one_reader_gives_an_empty_model(spark, tmp_path):
+    from bookrank.plans import svd_jobs
+    pairs = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0)], "user_id bigint, book_title string, strength double")
+    fz.fit_svd(pairs, "user_id", "book_title", "strength", 3).write(str(tmp_path / "m"))
+    model = fz.SvdModel.load(spark, str(tmp_path / "m"))
+    assert model.singular_values.isEmpty() and fz.predict_all(model).isEmpty()
+    assert svd_jobs.recommend(model, pairs, 5).isEmpty()
+
+
+def test_saved_model_serves_given_readers(spark, sf001, tmp_path, monkeypatch):
+    from bookrank.plans import interaction_jobs, svd_jobs
+    path = str(tmp_path / "m")
+    served = sorted(svd_jobs.svd_recommendations_app(spark, sf001, k=3, n=4, model_dir=path).collect())
+    readers = sorted({r.user_id for r in served})[:2]
+    assert readers
+    monkeypatch.setattr(fz, "fit_svd", None)  # serving must not fit
+    again = sorted(svd_jobs.serve_recommendations(spark, sf001, path, readers + [-1], n=4).collect())
+    assert [r[:3] for r in again] == [r[:3] for r in served if r.user_id in readers]
+    keys = interaction_jobs.recommendation_keys(spark, sf001).collect()
+    assert len(keys) == len(set(keys))
+    assert {("reader", str(r.user_id)) for r in served} | {("title", r.book_title) for r in served} <= {tuple(k) for k in keys}
+
+
+def test_content_lookup_equals_the_full_lists(spark, sf0001):
+    from bookrank.plans import content_jobs
+    full = content_jobs.content_recommendations_app(spark, sf0001, min_count=8).collect()
+    titles = sorted({r.query_title for r in full})[:2]
+    assert len(titles) == 2
+    some = content_jobs.content_titles_lookup(spark, sf0001, [*titles, "no such title"], min_count=8).collect()
+    key = lambda r: (r.query_title, r.rank, r.book_title, round(r.similarity, 9))
+    assert sorted(map(key, some)) == sorted(key(r) for r in full if r.query_title in titles)
+
+
 # Made-up export lines: quoting, doubled quotes, blanks, repeated header, short and glued rows.
 EXPORT = [
     ("f1.csv", 1, "ISBN,Book-Title,Book-Author,Year-Of-Publication,Publisher,Image-URL-S,Image-URL-M,Image-URL-L"),

@@ -186,13 +186,12 @@ def test_unseen_and_sample_against_brute_force(spark):
     got = {(r.user_id, r.book_title) for r in ia.unseen_items(users, catalog, df, "user_id", "book_title").collect()}
     all_u, all_t = {u for u, _ in hist}, {t for _, t in hist}
     assert got == {(u, t) for u in all_u for t in all_t} - set(hist)
-    for budget in (0, 10 ** 9):  # draws with rejection, and full enumeration
-        sample = ev.sample_unrated(users, catalog, df, "user_id", "book_title", size=5, seed=42,
-                                   enumerate_budget=budget).collect()
+    for size in (5, 25):  # some and nearly all of what a reader has not rated
+        sample = ev.sample_unrated(users, catalog, df, "user_id", "book_title", size=size, seed=42).collect()
         for u in all_u:
             picked = [r.book_title for r in sample if r.user_id == u]
             unseen = {t for t in all_t if (u, t) not in set(hist)}
-            assert len(picked) == min(5, len(unseen)) and set(picked) <= unseen
+            assert len(picked) == len(set(picked)) == min(size, len(unseen)) and set(picked) <= unseen
 
 
 def test_recall_is_a_micro_average(spark):
@@ -275,8 +274,7 @@ def test_sample_unrated_is_uniform(spark):
     seen = [(u, f"t{i:02d}") for u in range(300) for i in range(10)]
     catalog = spark.createDataFrame([(f"t{i:02d}",) for i in range(20)], "book_title string")
     df = spark.createDataFrame(seen, "user_id bigint, book_title string")
-    got = ev.sample_unrated(df.select("user_id").distinct(), catalog, df, "user_id", "book_title", 3, 42,
-                            enumerate_budget=0).collect()
+    got = ev.sample_unrated(df.select("user_id").distinct(), catalog, df, "user_id", "book_title", 3, 42).collect()
     assert len(got) == 900
     freq = {}
     for r in got:
