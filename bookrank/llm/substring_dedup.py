@@ -52,7 +52,7 @@ def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _segments(body: DataFrame, window: int, edge: int) -> DataFrame:
-    """``(edge, content, id, start, windows)``: neighbouring windows filed under the same occurrence of an edge."""
+    """``(edge, content, id, key, start, windows)``: neighbouring windows filed under the same occurrence of an edge."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch.column("body")):
@@ -67,13 +67,14 @@ def _segments(body: DataFrame, window: int, edge: int) -> DataFrame:
                 size = np.diff(new, append=len(at))
                 begin, row = at[new], row[new]
                 content = span_hashes(words, begin, begin + size + window - 1)
+                of_row = pa.array(row + group.first_row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(low[begin].view(np.int64)), pa.array(content.view(np.int64)),
-                     batch.column("id").take(pa.array(row + group.first_row)),
+                     batch.column("id").take(of_row), batch.column("key").take(of_row),
                      pa.array((begin - first[row]).astype(np.int32)), pa.array(size.astype(np.int32))],
-                    ["edge", "content", "id", "start", "windows"])
+                    ["edge", "content", "id", "key", "start", "windows"])
 
-    return body.mapInArrow(run, "edge bigint, content bigint, id bigint, start int, windows int")
+    return body.mapInArrow(run, "edge bigint, content bigint, id bigint, key bigint, start int, windows int")
 
 
 def _places(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +86,7 @@ def _places(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _single_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``(content, id, start)`` of every window in the given ``places`` of each text."""
+    """``(content, id, key, start)`` of every window in the given ``places`` of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = list(_places(batch.column("places")))
@@ -96,11 +97,12 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
                 row = np.repeat(np.arange(len(own)), [len(s) for s in start])
                 start = np.concatenate(start)
                 content = span_hashes(words, first[row] + start, first[row] + start + window)
+                of_row = pa.array(row + group.first_row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(content.view(np.int64)), batch.column("id").take(pa.array(row + group.first_row)),
-                     pa.array(start.astype(np.int32))], ["content", "id", "start"])
+                    [pa.array(content.view(np.int64)), batch.column("id").take(of_row), batch.column("key").take(of_row),
+                     pa.array(start.astype(np.int32))], ["content", "id", "key", "start"])
 
-    return texts.mapInArrow(run, "content bigint, id bigint, start int")
+    return texts.mapInArrow(run, "content bigint, id bigint, key bigint, start int")
 
 
 def _without_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -126,6 +128,12 @@ def _without_passages(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(run, "id bigint, kept_text string, n_words bigint, n_removed bigint")
 
 
+def _with_places(body: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Texts with the places listed for their id and key; repeated rows all get the same."""
+    same = body["id"].eqNullSafe(places["id"]) & (body["key"] == places["key"])
+    return body.join(places, same, how).select(body["id"], body["key"], body["body"], places["places"])
+
+
 def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, edge_words: int = EDGE_WORDS,
                            text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Texts without the words of windows that start earlier in the corpus too.
@@ -133,28 +141,32 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, ed
     Earlier: in a document of smaller id, or before in the same one. Windows are
     judged on the input, not on what is left of it. Returns ``(id, kept_text,
     n_words, n_removed)``, one row per input row, words joined by one space.
-    Null texts and texts shorter than a window lose nothing. Ids must be
-    distinct integers. Other columns are not read; an empty table gives an
-    empty result.
+    Rows that repeat both id and text are one document, and each of them gets
+    its result. Different texts of one id are documents of their own, in the
+    order of a hash of the text. A null id comes before all others. Null texts
+    and texts shorter than a window lose nothing. Ids must be integers. Other
+    columns are not read; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     body = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text).alias("body"))
+    body = body.withColumn("key", F.xxhash64("body"))
     # Both windows below use the partitioning by edge.
     segments = _segments(body, window_words, edge_words).repartition("edge")
-    alike = Window.partitionBy("edge", "content").orderBy("id", "start")
+    alike = Window.partitionBy("edge", "content").orderBy("id", "key", "start")
     passing = Window.partitionBy("edge")
+    # Repeated rows tie for a rank, so none of them counts as later than the others.
     repeated = segments.select(
-        "id", "start", "windows", (F.row_number().over(alike) > 1).alias("again"),
+        "id", "key", "start", "windows", (F.rank().over(alike) > 1).alias("again"),
         (F.min("content").over(passing) != F.max("content").over(passing)).alias("branches"),
     ).where("again OR branches")
     repeated = scratch.save(repeated)
 
-    listed = lambda df: df.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).cast(PLACES).alias("places"))
-    single = _single_windows(body.join(listed(repeated.where("NOT again")), "id"), window_words)
-    later = (single.withColumn("n", F.row_number().over(Window.partitionBy("content").orderBy("id", "start")))
-             .where("n > 1").select("id", "start", F.lit(1).alias("windows")))
-    gone = scratch.save(listed(repeated.where("again").select("id", "start", "windows").union(later)))
-    return _without_passages(body.join(gone, "id", "left"), window_words).withColumnRenamed("id", id_column)
+    listed = lambda df: df.groupBy("id", "key").agg(F.collect_set(F.struct("start", "windows")).cast(PLACES).alias("places"))
+    single = _single_windows(_with_places(body, listed(repeated.where("NOT again")), "inner"), window_words)
+    later = (single.withColumn("n", F.rank().over(Window.partitionBy("content").orderBy("id", "key", "start")))
+             .where("n > 1").select("id", "key", "start", F.lit(1).alias("windows")))
+    gone = scratch.save(listed(repeated.where("again").select("id", "key", "start", "windows").union(later)))
+    return _without_passages(_with_places(body, gone, "left"), window_words).withColumnRenamed("id", id_column)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,18 @@ def test_repeated_passages_equal_plain_search(tables):
         assert {r[0]: tuple(r)[1:] for r in substring_dedup.drop_repeated_passages(docs).collect()} == want
 
 
+def test_repeated_rows_keep_the_first_passage(spark):
+    other, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "vu")
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, "x " + PASSAGE), (3, other), (3, "y z " + other), (None, third), (None, third), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {}
+    for r in substring_dedup.drop_repeated_passages(docs).collect():
+        got.setdefault(r.doc_id, []).append(r.kept_text)
+    assert (got[1], got[2], got[None], got[4]) == ([PASSAGE] * 2, ["x"], [third] * 2, [""])
+    # One of two texts with the same id stays whole, the other loses what they share.
+    assert sorted(got[3]) in (sorted([other, "y z"]), ["", "y z " + other])
+
+
 def test_packed_sequences_hold_every_token_once(tables):
     from tokenizers import Tokenizer
 
