@@ -35,15 +35,37 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_dedup.near_duplicate_groups(docs).where("NOT kept"))
+    """One row of each group of near copies.
+
+    Different texts of one id and texts without an id are documents of their
+    own: only such rows get a new number to be compared and dropped by.
+    """
+    scratch = Scratch(spark, "near-copies")
+    digest = F.xxhash64("text")
+    unclear = (docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(digest).alias("first"))
+               .where("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("unclear_id"), "first"))
+    unclear = sent_whole_if_small(scratch.save(unclear))
+    same = docs["doc_id"].eqNullSafe(unclear["unclear_id"])
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    number = (F.when(F.col("doc_id").isNotNull() & (digest == F.col("first")), F.col("doc_id"))
+              .otherwise(F.monotonically_increasing_id() + F.lit(last + 1)))
+    renumbered = scratch.save(docs.join(unclear, same).dropDuplicates(["doc_id", "text"])
+                              .withColumn("number", number).select(*docs.columns, "number"))
+    numbered = docs.join(unclear, same, "left_anti").withColumn("number", F.col("doc_id")).unionByName(renumbered)
+    copies = near_dedup.near_duplicate_groups(numbered, id_column="number").where("NOT kept").select("number")
+    return numbered.join(sent_whole_if_small(scratch.save(copies)), "number", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; repeats are rows of their own."""
-    taken = Scratch(spark, "mix").save(mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
+    """Documents as often as the mix of sources takes them; repeats are rows of their own.
+
+    A document is known by its id and text, so that texts without an id take part too.
+    """
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    taken = mixing.mix_sources(keyed, id_column="key").where("copies > 0").select("key", "copies")
+    taken = sent_whole_if_small(Scratch(spark, "mix").save(taken))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(sent_whole_if_small(taken), "doc_id").withColumn("copies", copies).select(docs.columns)
+    return keyed.join(taken, "key").withColumn("copies", copies).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
