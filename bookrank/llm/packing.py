@@ -111,7 +111,8 @@ class WordTokenizer:
         normal = unicodedata.is_normalized("NFC", texts)
         plain, ended, other = {}, {b".": [], b",": []}, []
         for word, stem, text in zip(words, stems, texts.split(" "), strict=True):
-            if not (normal and text.isalpha()):
+            # The lower case of a letter can hold a mark that is none, as that of a dotted capital I does.
+            if not (normal and text.isalpha() and text.lower().isalpha()):
                 other.append(word)
                 continue
             if stem not in self.place:

@@ -17,7 +17,7 @@ PASSAGE = " ".join(f"w{i}" for i in range(60))
 # Made-up texts: empty ones, exact and near copies, shared lines and passages, a very long one.
 TEXTS = [
     None, "", " \n ", "one", "One", "two words", PASSAGE, PASSAGE, PASSAGE.upper(), PASSAGE + " end", "x " + PASSAGE,
-    "head " * 3 + PASSAGE + " " + PASSAGE, "é\x1cü Straße, don't! 123 ... a.b", "\x01 odd", "z" * 30_000, "a b " * 9_000,
+    "head " * 3 + PASSAGE + " " + PASSAGE, "é\x1cü Straße, don't! 123 ... a.b İstanbul, DİYARBAKIR", "\x01 odd", "z" * 30_000, "a b " * 9_000,
     *[f"Shared Line\nown {i}\n shared line\t" for i in range(12)],
 ]
 
