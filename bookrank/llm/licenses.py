@@ -22,20 +22,26 @@ LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 # Phrases whose words must stand one after the other, whatever separates them.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 PHRASE_SCORE = 0.5
-S = r"[\s,]{1,4}"
+S = r"[\s,-]++"
 
 
 @dataclass(frozen=True)
 class Signature:
+    """A license and the wording that names it; a space in ``wording`` stands for any run of white space."""
+
     label: str
-    pattern: str
+    wording: str
     score: float
 
+    @property
+    def pattern(self) -> str:
+        return self.wording.replace(" ", r"\s++")
+
 
 def _versions(name: str, label: str, versions: tuple[str, ...], score: float = 0.95) -> list[Signature]:
     """A rule for each version of a license, then one for its bare name."""
     number = lambda v: v.removesuffix(".0").replace(".", r"\.") + (r"(?:\.0)?" if v.endswith(".0") else "")
-    rules = [Signature(f"{label}-{v}", rf"{name}(?:{S}|-)(?:\(?(?:version|ver\.?|v\.?)\s?)?{number(v)}(?![.]?[0-9])", score)
+    rules = [Signature(f"{label}-{v}", rf"{name}{S}(?:\(?(?:version|ver\.?|v\.?)\s*+)?{number(v)}(?![.]?[0-9])", score)
              for v in sorted(versions, reverse=True)]
     return [*rules, Signature(label, name, score - 0.2)]
 
@@ -45,11 +51,11 @@ def _creative_commons() -> list[Signature]:
     parts = {"by": "attribution", "nc": "non-?commercial", "nd": "no-?deriv(?:ative)?s?(?: works)?", "sa": "share-?alike"}
     rules = []
     for kind in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by"):
-        long = r"[\s-]{1,3}".join(parts[p] for p in kind.split("-"))
-        short = r"[\s-]".join(kind.split("-"))
-        rules += _versions(rf"(?:cc[\s-]{short}|creative commons{S}{long})(?: international| unported| license)?",
+        long = r"[\s-]++".join(parts[p] for p in kind.split("-"))
+        short = r"[\s-]++".join(kind.split("-"))
+        rules += _versions(rf"(?:cc[\s-]++{short}|creative commons{S}{long})(?: international| unported| license)?",
                            f"cc-{kind}", ("1.0", "2.0", "2.5", "3.0", "4.0"))
-    return [Signature("cc0-1.0", r"cc0(?:[\s-]1\.0)?|creative commons zero", 0.95), *rules]
+    return [Signature("cc0-1.0", r"cc0(?:[\s-]++1\.0)?|creative commons zero", 0.95), *rules]
 
 
 # Keywords (in lower case, any of them) -> rules in order of priority.
@@ -69,9 +75,9 @@ SIGNATURES: dict[str, list[Signature]] = {
     "permission to use, copy": [
         Signature("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 1.0)],
     "bsd": [Signature("0bsd", r"0bsd|zero-clause bsd", 0.95),
-            Signature("bsd-4-clause", r"(?:4|four)-clause bsd|bsd[\s-]4-clause|original bsd licen[sc]e", 0.95),
-            Signature("bsd-3-clause", r"(?:3|three)-clause bsd|bsd[\s-]3-clause|(?:new|revised|modified) bsd licen[sc]e", 0.95),
-            Signature("bsd-2-clause", r"(?:2|two)-clause bsd|bsd[\s-]2-clause|simplified bsd licen[sc]e", 0.95),
+            Signature("bsd-4-clause", r"(?:4|four)-clause bsd|bsd[\s-]++4-clause|original bsd licen[sc]e", 0.95),
+            Signature("bsd-3-clause", r"(?:3|three)-clause bsd|bsd[\s-]++3-clause|(?:new|revised|modified) bsd licen[sc]e", 0.95),
+            Signature("bsd-2-clause", r"(?:2|two)-clause bsd|bsd[\s-]++2-clause|simplified bsd licen[sc]e", 0.95),
             Signature("bsd", r"bsd(?:-style)? licen[sc]e", 0.75)],
     "redistribution and use": [
         Signature("bsd", r"redistribution and use in source and binary forms, with or without modification", 1.0)],
@@ -97,9 +103,9 @@ SIGNATURES: dict[str, list[Signature]] = {
     "unlicense": [Signature("unlicense", r"the unlicen[sc]e|released under (?:the )?unlicen[sc]e", 0.95)],
     "wtfpl": [Signature("wtfpl", r"wtfpl", 0.95)],
     "public domain": [Signature("public-domain", r"(?:in|into|to|under) the public domain", 0.7)],
-    "spdx": [Signature("spdx-tag", r"spdx-license-identifier:\s?[a-z0-9.+-]{2,64}", 1.0)],
+    "spdx": [Signature("spdx-tag", r"spdx-license-identifier:\s*+[a-z0-9.+-]{2,64}", 1.0)],
     "reserved": [Signature("reserved", r"all rights reserved", 0.6)],
-    "copyright": [Signature("copyright", r"copyright (?:\(c\)|©)?\s?[12][0-9]{3}", 0.5)],
+    "copyright": [Signature("copyright", r"copyright (?:\(c\)|©)?\s*+[12][0-9]{3}", 0.5)],
     "proprietary": [Signature("proprietary", r"proprietary and confidential|confidential and proprietary", 0.8)],
 }
 RUN = "struct<end:bigint,found:array<struct<label:string,score:double,start:bigint,end:bigint>>>"
@@ -143,7 +149,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
     repeated results; other columns are not read.
     """
     body = docs.select(F.col(id_column), whole_text(text).alias("body"))
-    body = body.select("*", F.lower("body").alias("low"), _word_count(F.col("body")).alias("n_words"))
+    # Keywords hold single spaces, so other runs of white space become one.
+    low = F.regexp_replace(F.lower("body"), r"[\t\n\x0B\f\r]\s*+|\x20\s++", " ")
+    body = body.select("*", low.alias("low"), _word_count(F.col("body")).alias("n_words"))
     columns = {}
     for n, phrase in enumerate(PHRASES):
         parts = phrase.split(" ")
