@@ -48,6 +48,27 @@ def _is_iban(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs in one piece or in groups of four, as long as their country has them: a word that follows is not part of them."""
+    def shape(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    shapes = "|".join(shape(*item) for item in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{shapes})(?![A-Za-z0-9])"
+
+
 def _any(match: Column) -> Column:
     return F.lit(True)
 
@@ -78,8 +99,7 @@ BASE = (
 )
 # Reported from a score of 0.5.
 MORE = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-         "", _is_iban, 0.6, "iban|account|bank|transfer"),
+    Kind("iban", _iban_pattern(), "", _is_iban, 0.6, "iban|account|bank|transfer"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", _any, 0.3, "ssn|social security|tax id"),
     Kind("access_key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", "AKIA", _any, 0.9, "key|secret|aws"),
     Kind("credential", r"(?i)(?<![a-z0-9])(?:password|passwd|token|api[_-]?key|secret)\x20?[=:]\x20?\x22?"
