@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookrank.llm import (language_model, licenses, line_dedup, mixing, near_dedup, packing, pii, quality_rules,
-                          substring_dedup, topk)
+                          substring_dedup, topk, toxicity)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,8 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it passes."""
     return language_model.score_quality(documents(spark, data_dir), trusted_ids(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; documents of the held-out fold are scored by a model that never saw their labels."""
+    return toxicity.toxicity_report(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
