@@ -9,13 +9,13 @@ similarity; likely pairs are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. Among the members of a
 band value, all are first compared with the most connected one, which joins a
-group of copies without comparing all its pairs. Only members that are then
-still in different groups are compared with each other, so no link is lost.
+group of copies without comparing all its pairs. Members that are then still in
+different groups are compared if they share one of their rarest shingles, as any two
+similar sets must. So no link is lost.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +32,8 @@ SHINGLE_WORDS, MIN_PERCENT = 5, 80
 _BUCKET_FACTORS = constants(BUCKETS, 11)
 # Chance that two different minima of sets of like size agree in leading zeros and mantissa.
 COLLISION = 2.0 ** -11
+# Size of the table that tells rare shingles from frequent ones.
+RARITY_SLOTS = 1 << 20
 # Estimates this far below the threshold (six standard deviations) are not confirmed.
 MARGIN = 0.21
 
@@ -118,34 +120,65 @@ def _likely(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _digest(bands: str) -> list[Column]:
-    """The lowest four bits of every register, those of sixteen registers in one number."""
-    low = F.lit(0x000F_000F_000F_000F)
-    part = lambda band, k: F.shiftleft(F.get(bands, F.lit(band)).bitwiseAND(low), 4 * k)
-    return [functools.reduce(Column.bitwiseOR, [part(first + k, k) for k in range(4)]).alias(f"digest_{first}")
-            for first in range(0, BUCKETS // BAND, 4)]
+def _full_sets(body: DataFrame, ids: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
+    """``(id, shingles)`` of the given ids, whose texts are read again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in shingle_sets(batch.column("body"), shingle_words):
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(sets)), _lists(sets)], ["id", "shingles"])
 
+    wanted = body.join(sent_whole_if_small(scratch.save(ids.distinct())), "id", "left_semi")
+    return scratch.save(wanted.mapInArrow(frees_memory(run), "id bigint, shingles array<bigint>"))
 
-def _possible_registers(min_percent: int, prefix: str) -> Column:
-    """Whether the digests of a pair leave room for an estimate that ``_likely`` accepts; drops no pair that it would keep."""
-    def unequal(name: str) -> Column:
-        x = F.col(name).bitwiseXOR(F.col(prefix + name))
-        folded = functools.reduce(Column.bitwiseOR, [F.shiftrightunsigned(x, k) for k in (1, 2, 3)], x)
-        return F.bit_count(folded.bitwiseAND(F.lit(0x1111_1111_1111_1111)))
 
-    names = [f"digest_{first}" for first in range(0, BUCKETS // BAND, 4)]
-    return functools.reduce(Column.__add__, map(unequal, names)) <= (1 - min_percent / 100 + MARGIN) * BUCKETS
+def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``(id, size, shingle, place)``: the rarest shingles of every set, of which two similar sets share at least one.
 
+    Rarity is counted in a table of fixed size, where a shingle may share its place
+    with others. Any order would find all pairs, as long as it is the same for all sets.
+    """
+    slot = F.col("shingle").bitwiseAND(RARITY_SLOTS - 1)
+    counted = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.cast("int").alias("slot"))
+               .agg(F.count("*").alias("n")).toPandas())
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[counted["slot"]] = counted["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
 
-def _confirmed(pairs: DataFrame, body: DataFrame, shingle_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs whose full sets reach the required similarity. Only texts of such pairs are read again."""
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, sets in shingle_sets(batch.column("body"), shingle_words):
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(sets)), _lists(sets)], ["id", "shingles"])
+            for key, shingles in zip(batch.column("id").to_pylist(), batch.column("shingles"), strict=True):
+                shingles = shingles.values.to_numpy()
+                order = np.lexsort((shingles, shared.value[shingles & (RARITY_SLOTS - 1)]))
+                size = len(shingles)
+                rarest = shingles[order[:size - -(-min_percent * size // 100) + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rarest), key)), pa.array(np.full(len(rarest), size)), pa.array(rarest),
+                     pa.array(np.arange(len(rarest)))], ["id", "size", "shingle", "place"])
+
+    return sets.mapInArrow(run, "id bigint, size bigint, shingle bigint, place bigint")
+
+
+def _across_groups(rarest: DataFrame, groups: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that share a rare shingle and may still be similar enough."""
+    placed = scratch.save(rarest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", F.col("top.component").alias("largest")))
+    split = placed.join(largest, "shingle")
+    others = split.where("component != largest").select(
+        "shingle", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"),
+        F.col("component").alias("a_group"))
+    # All shingles before the shared ones are missing in the other set.
+    common = F.least(F.col("size") - F.col("place"), F.col("a_size") - F.col("a_place"))
+    enough = (100 + min_percent) * common >= min_percent * (F.col("size") + F.col("a_size"))
+    return (split.join(others, "shingle")
+            .where((F.col("component") != F.col("a_group")) & _possible_size(min_percent, "size", "a_size") & enough)
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
 
-    ids = sent_whole_if_small(scratch.save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
-    sets = scratch.save(body.join(ids, "id", "left_semi").mapInArrow(frees_memory(full_sets), "id bigint, shingles array<bigint>"))
+def _confirmed(pairs: DataFrame, body: DataFrame, shingle_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs whose full sets reach the required similarity."""
+    sets = _full_sets(body, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), shingle_words, scratch)
     both = F.size(F.array_intersect("x", "y"))
     links = scratch.save(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                          .where(100 * both >= min_percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
@@ -165,16 +198,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     Returns ``(id, n_shingles, component_id, kept)``, one row per input row:
     ``component_id`` is the smallest id reachable over links, ``kept`` marks the
     document of that id. Upper-case A-Z counts as lower case. Null texts and
-    texts without words are linked with nothing and kept. Ids must be distinct
-    integers. Other columns are not read; an empty table gives an empty result.
+    texts without words are linked with nothing and kept. Rows without an id are
+    linked with nothing and kept, without a component. Repeated rows all get the
+    result of their id; of different texts with one id, one is compared for all.
+    Other columns are not read; an empty table gives an empty result.
     A pair at exactly 80 % becomes a candidate with a chance of 1 - 5e-8.
     """
     scratch = Scratch(docs.sparkSession, "near-dedup")
     body = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text).alias("body"))
     sketches = scratch.save(sketch(body, shingle_words))
 
-    # One node for all documents with the same set.
-    filled = sketches.where("n_shingles > 0")
+    # One set for every id, and one node for all ids with the same set.
+    filled = (sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("id")
+              .agg(F.min(F.struct("set_a", "set_b", "n_shingles", "bands")).alias("s")).select("id", "s.*"))
     same = scratch.save(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.count("*").alias("n"))
                         .where("n > 1").drop("n"))
     nodes = scratch.save(filled.join(same, ["set_a", "set_b"], "left")
@@ -197,21 +233,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     links = _confirmed(pairs, body, shingle_words, min_percent, scratch)
     groups = scratch.save(connected_components(links, scratch))
 
-    # Members of one band value in different groups: all against those outside its largest group.
-    placed = scratch.save(members.join(groups, "id", "left")
-                          .select("band", "value", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
-    sizes = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("band", "value").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
-               .where("groups > 1").select("band", "value", F.col("top.component").alias("largest")))
-    split = placed.join(largest, ["band", "value"]).join(sketches.select("id", *_digest("bands")), "id")
-    digests = [c for c in split.columns if c.startswith("digest_")]
-    others = (split.where("component != largest")
-              .select("band", "value", F.col("id").alias("a"), F.col("n_shingles").alias("a_size"),
-                      F.col("component").alias("a_group"), *[F.col(c).alias(f"a_{c}") for c in digests]))
-    across = (split.join(others, ["band", "value"])
-              .where((F.col("component") != F.col("a_group")) & _possible_size(min_percent, "n_shingles", "a_size")
-                     & _possible_registers(min_percent, "a_"))
-              .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    # Members of one band value in different groups are compared if they share a rare shingle.
+    placed = members.join(groups, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("component"))
+    apart = (placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band", "value"))
+    sets = _full_sets(body, placed.join(apart, ["band", "value"]).select("id"), shingle_words, scratch)
+    across = _across_groups(_rarest_shingles(sets, min_percent), groups, min_percent, scratch)
     tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = scratch.save(_likely(across.join(tried, ["a", "b"], "left_anti"), sketches, min_percent))
     if not more.isEmpty():
@@ -222,4 +249,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
              .join(groups.toDF("node", "component"), "node", "left"))
     component = F.coalesce("component", "node")
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                        (F.col("id") == component).alias("kept"))
+                        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

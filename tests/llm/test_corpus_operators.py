@@ -182,3 +182,44 @@ def test_empty_tables(spark):
     assert language_model.score_quality(empty, empty).count() == 0
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert topk.search(vectors, vectors).count() == 0
+
+
+def test_missing_and_repeated_ids_have_defined_results(spark):
+    text = " ".join(f"t{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (3, "alone"), (None, text), (None, "Common\nown"), *[(i, "common\nown %d" % i) for i in range(4, 14)]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = near_dedup.near_duplicate_groups(docs)
+    assert groups.count() == len(rows)
+    found = sorted((r.doc_id, r.component_id, r.kept) for r in groups.where("doc_id < 4").collect())
+    assert found == [(1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
+    assert [r.kept for r in groups.where("doc_id IS NULL").collect()] == [True, True]
+    for index_bytes in (line_dedup.INDEX_BYTES, 0):
+        kept = line_dedup.drop_common_lines(docs, index_bytes=index_bytes).where("doc_id IS NULL").collect()
+        assert sorted(r.kept_text for r in kept) == ["own", text]
+
+
+def test_copies_far_from_the_centre_of_their_group_are_linked(spark):
+    """Made-up variants of one text, some alike only among themselves, against all pairs."""
+    rng = np.random.default_rng(3)
+    base = [f"b{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.choice(120, rng.integers(0, 12), replace=False):
+            words[at] = f"x{i % 9}" if i % 3 else f"y{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + 5]) for k in range(116)} for w in (t.split() for t in texts)]
+    component = list(range(150))
+
+    def root(i):
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                component[high] = low
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == {i: root(i) for i in range(150)} and 1 < len(set(got.values())) < 150
