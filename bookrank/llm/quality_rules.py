@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookrank.llm.text import SPACE, any_of, whole_text, words
+from bookrank.llm.text import SPACE, any_of, once, whole_text, words
 
 SYMBOLS = "#*$%&|<>"
 # Frequent function words of English, German, French and Spanish.
@@ -45,18 +45,24 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 
 def _repeated_windows(w: Column, size: int = 3) -> Column:
     """(hash, place) of every window of ``size`` words, sorted so that equal windows stand together."""
-    window = F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: F.struct(
-        F.xxhash64(*[F.get(w, i + k) for k in range(size)]).alias("hash"), i.alias("place")))
-    return F.sort_array(F.when(F.size(w) >= size, window).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")))
+    def windows(w: Column) -> Column:
+        window = F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: F.struct(
+            F.xxhash64(*[F.get(w, i + k) for k in range(size)]).alias("hash"), i.alias("place")))
+        return F.when(F.size(w) >= size, window).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>"))
+
+    return F.sort_array(once(w, windows))
 
 
 def _covered_words(windows: Column, size: int = 3) -> Column:
     """Number of words in windows that occur at least twice."""
-    def repeated(e: Column, i: Column) -> Column:
-        same = [F.coalesce(F.get(windows, j)["hash"] == e["hash"], F.lit(False)) for j in (i - 1, i + 1)]
-        return same[0] | same[1]
+    def repeated(windows: Column) -> Column:
+        def beside_equal(e: Column, i: Column) -> Column:
+            same = [F.coalesce(F.get(windows, j)["hash"] == e["hash"], F.lit(False)) for j in (i - 1, i + 1)]
+            return same[0] | same[1]
+
+        return F.filter(windows, beside_equal)
 
-    places = F.transform(F.filter(windows, repeated), lambda e: F.sequence(e["place"], e["place"] + size - 1))
+    places = F.transform(once(windows, repeated), lambda e: F.sequence(e["place"], e["place"] + size - 1))
     return F.size(F.array_distinct(F.flatten(places)))
 
 

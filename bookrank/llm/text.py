@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def split_at_matches(text: Column, pattern: str) -> Column:
     return F.split(marked, MARK)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row.
+
+    A filter on a result moves its whole expression below the projection. A value named
+    inside a lambda would then be computed again for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def starts(parts: Column) -> Column:
     """Start of each element of ``parts`` in their joined text, in code points.
 
