@@ -183,7 +183,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text:
     ``keep`` names further columns to carry along. All
     copies of a common line go, in every document; empty lines stay. Null and
     empty texts are one empty line. Each row counts as one document, also when
-    its id repeats (``index_bytes`` = 0 needs distinct ids). Other columns are not read.
+    its id repeats or is missing. Other columns are not read.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "line-dedup")
@@ -213,9 +213,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text:
 
         kept = body.mapInArrow(probe, result)
     else:
-        id_type = body.schema["id"].dataType.simpleString()
-        found = (body.mapInArrow(_document_keys, f"id {id_type}, key bigint").join(common, "key")
-                 .groupBy("id").agg(F.collect_set("key").alias("common")))
+        # By a hash of the text, so that rows without an id or with a repeated one find their own lines.
+        found = (body.select(F.xxhash64("body").alias("id"), "body").mapInArrow(_document_keys, "id bigint, key bigint")
+                 .join(common, "key").groupBy(F.col("id").alias("text")).agg(F.collect_set("key").alias("common")))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -227,7 +227,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text:
                 if rows:
                     yield _output(batch, rows, result.names)
 
-        kept = body.join(found, "id", "left").mapInArrow(compare, result)
+        kept = body.join(found, F.xxhash64(body["body"]) == found["text"], "left").drop("text").mapInArrow(compare, result)
     return kept.toDF(id_column, *keep, "kept_text", "n_lines", "n_dropped")
 
 
