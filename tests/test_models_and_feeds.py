@@ -30,7 +30,7 @@ def _matrix(spark, seed=0, users=40, items=25, density=0.3):
 
 
 @pytest.mark.parametrize("dense_items,users,items", [(4000, 40, 25), (0, 40, 25), (20, 15, 40)],
-                         ids=["item_gram", "lanczos", "user_gram"])
+                         ids=["item_gram", "both_large", "user_gram"])
 def test_svd_matches_numpy(spark, dense_items, users, items):
     a, pairs = _matrix(spark, users=users, items=items)
     present_items = sorted({r.book_title for r in pairs.select("book_title").distinct().collect()})
