@@ -85,6 +85,19 @@ def holdout_last(pairs: DataFrame, user: str, item: str, test_fraction: float =
     return pos.withColumn("is_test", F.col("_pos") <= t).drop("_pos", "_n")
 
 
+def holdout_by_digest(pairs: DataFrame, user: str, item: str, test_fraction: float = 0.2, keep_one: bool = False) -> DataFrame:
+    """Adds ``is_test``: per user the ``floor(f * n + 0.5)`` pairs whose ``user:item`` has the smallest MD5 digest.
+
+    The digest does not depend on the engine, so other systems can hold out the same
+    pairs. ``keep_one`` leaves every user at least one pair to learn from.
+    """
+    digest = F.md5(F.concat_ws(":", F.col(user).cast("string"), F.col(item)))
+    pos = group_positions(pairs.withColumn("_h", digest), [user], ["_h", item], "_pos", "_n")
+    t = F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(0.5))
+    t = F.least(F.col("_n") - 1, t) if keep_one else t
+    return pos.withColumn("is_test", F.col("_pos") <= t).drop("_h", "_pos", "_n")
+
+
 def expand_ids(df: DataFrame, n: int, id_col: str, chunk: int = 4096) -> DataFrame:
     """Every row of ``df`` repeated with ``id_col`` = 0..n-1.
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookrank.operators.cleaning import join_interactions
 from bookrank.operators.updates import apply_changes
 from bookrank.sources import catalog_export as cx
 from bookrank.sources.storage import scratch_path, write_parquet
-from bookrank.sources.tables import REQUIRED_COLUMNS, SCHEMAS, check_required_columns, read_table, table_path
+from bookrank.sources.tables import REQUIRED_COLUMNS, SCHEMAS, check_required_columns, read_csv_text, read_table, table_path
 
 CORE = ("readers", "books", "ratings")
 
@@ -35,6 +36,24 @@ def load_rating_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int")
 
 
+def import_csv_dataset(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The merged rating table from CSV files, written as a new table.
+
+    Reads ``readers``, ``ratings`` and ``books`` below ``csv_dir``. A missing
+    required column stops the job before the join. Ratings of unknown readers or
+    books are left out, repeated ones stay.
+    """
+    tables = {name: read_csv_text(spark, f"{csv_dir.rstrip('/')}/{name}") for name in CORE}
+    check_required_columns(tables)
+    typed = {name: table.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in table.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in SCHEMAS[name].fields]) for name, table in tables.items()}
+    merged = join_interactions(typed["ratings"], typed["readers"], typed["books"])
+    columns = [f.name for name in ("readers", "ratings", "books") for f in SCHEMAS[name].fields]
+    return write_parquet(merged.select(*dict.fromkeys(columns[:3] + ["isbn", "book_rating"] + columns[3:])),
+                         output_dir or scratch_path(spark, "merged_from_csv"))
+
+
 def parse_catalog_export(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Book records parsed from raw export lines; malformed lines are written to a quarantine table."""
     lines = read_table(spark, data_dir, "books_csv_lines")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +152,28 @@ def recommendation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds[0].unionByName(kinds[1]).where("key IS NOT NULL").distinct()
 
 
+def model_lookup_keys(spark: SparkSession, data_dir: str, min_count: int = 201) -> DataFrame:
+    """``(model, lookup_key)``: every title or reader that a recommender has an answer for.
+
+    Title similarity answers for the titles of the interactive core, the factor model
+    for readers with enough titles, content similarity for titles with ``min_count`` ratings.
+    """
+    rows = interaction_rows(spark, data_dir, "app")
+    core = ia.active_core(rows, "user_id", "book_title", APP_MIN_USER_RATINGS, APP_MIN_TITLE_RATINGS, F.col("book_rating"))
+    readers = ia.users_with_distinct_items(rows, "user_id", "book_title", APP_MIN_DISTINCT_TITLES)
+    rated = rows.groupBy("book_title").agg(F.count("book_rating").alias("n")).where(F.col("n") >= min_count)
+    keys = {"item_similarity": core.select("book_title").distinct(), "svd": readers.select(F.col("user_id").cast("string")),
+            "content": rated.select("book_title")}
+    return functools.reduce(DataFrame.union, [k.select(F.lit(m).alias("model"), F.col(k.columns[0]).alias("lookup_key"))
+                                              for m, k in keys.items()])
+
+
+MODEL_LOOKUP_KEYS_SQL = APP_CORE_SQL + (
+    "SELECT DISTINCT 'item_similarity' AS model, book_title AS lookup_key FROM c "
+    "UNION ALL SELECT 'svd', user_id::VARCHAR FROM s GROUP BY user_id HAVING count(DISTINCT book_title) >= 50 "
+    "UNION ALL SELECT 'content', book_title FROM s GROUP BY book_title HAVING count(book_rating) > 200")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Modelled readers' (reader, title) pairs, about 20% of each reader's held out as test."""
     return ia.stratified_split(strength_pairs(spark, data_dir), "user_id", "book_title", test_fraction, seed).select(

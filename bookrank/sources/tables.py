@@ -102,6 +102,25 @@ def load_dataset(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in REQUIRED_COLUMNS}
 
 
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "PERMISSIVE"}
+# Texts that stand for a missing value where nothing else is in the field.
+MISSING_VALUES = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+
+
+def read_csv_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = MISSING_VALUES) -> DataFrame:
+    """Headered CSV files as text columns, kept exactly as stored; fields that are just a missing value become null.
+
+    Quoted fields may hold line breaks, so a file is read by one task: large tables
+    should come as many files. Header names are normalised (trimmed, lower case, ``-`` to ``_``).
+    """
+    from pyspark.sql import functions as F
+
+    from bookrank.operators.cleaning import normalize_column_names
+
+    raw = normalize_column_names(spark.read.options(**CSV_OPTIONS).csv(path))
+    return raw.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in raw.columns])
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    null_tokens: tuple[str, ...] = ("", "NA", "n/a", "null")) -> DataFrame:
     """Headered CSV scan: everything read as text, then missing tokens nulled and cast.
@@ -112,11 +131,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     from pyspark.sql import functions as F
 
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("mode", "PERMISSIVE").csv(path))
     from bookrank.operators.cleaning import normalize_column_names
 
-    raw = normalize_column_names(raw)
+    raw = normalize_column_names(spark.read.options(**CSV_OPTIONS).csv(path))
     lowered = {t.lower() for t in null_tokens}
     cols = []
     for field in schema.fields:
