@@ -33,7 +33,7 @@ _BUCKET_FACTORS = constants(BUCKETS, 11)
 # Chance that two different minima of sets of like size agree in leading zeros and mantissa.
 COLLISION = 2.0 ** -11
 # Size of the table that tells rare shingles from frequent ones.
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS, FREQUENT_SLOTS = 1 << 20, 20_000
 # Estimates this far below the threshold (six standard deviations) are not confirmed.
 MARGIN = 0.21
 
@@ -135,13 +135,13 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     """``(id, size, shingle, place)``: the rarest shingles of every set, of which two similar sets share at least one.
 
     Rarity is counted in a table of fixed size, where a shingle may share its place
-    with others. Any order would find all pairs, as long as it is the same for all sets.
+    with others, and only the most frequent places are told apart. Any order would find all pairs, as long as it is the same for all sets.
     """
     slot = F.col("shingle").bitwiseAND(RARITY_SLOTS - 1)
-    counted = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.cast("int").alias("slot"))
-               .agg(F.count("*").alias("n")).toPandas())
+    frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.cast("int").alias("slot"))
+                .agg(F.count("*").alias("n")).orderBy(F.desc("n"), "slot").limit(FREQUENT_SLOTS).collect())
     counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[counted["slot"]] = counted["n"]
+    counts[[r.slot for r in frequent]] = [r.n for r in frequent]
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
