@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ _BUCKET_FACTORS = constants(BUCKETS, 11)
 # Chance that two different minima of sets of like size agree in leading zeros and mantissa.
 COLLISION = 2.0 ** -11
 # Size of the table that tells rare shingles from frequent ones.
-RARITY_SLOTS, FREQUENT_SLOTS = 1 << 20, 20_000
+RARITY_SLOTS = 1 << 20
 # Estimates this far below the threshold (six standard deviations) are not confirmed.
 MARGIN = 0.21
 
@@ -131,17 +132,25 @@ def _full_sets(body: DataFrame, ids: DataFrame, shingle_words: int, scratch: Scr
     return scratch.save(wanted.mapInArrow(frees_memory(run), "id bigint, shingles array<bigint>"))
 
 
+def _packed_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    counts = np.zeros(1024, np.uint8)
+    counts[rows["slot"] & 1023] = np.minimum(1 + 8 * np.log2(rows["n"]), 255)
+    return pd.DataFrame({"page": rows["page"].iloc[:1], "counts": [counts.tobytes()]})
+
+
 def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     """``(id, size, shingle, place)``: the rarest shingles of every set, of which two similar sets share at least one.
 
     Rarity is counted in a table of fixed size, where a shingle may share its place
-    with others, and only the most frequent places are told apart. Any order would find all pairs, as long as it is the same for all sets.
+    with others, on a logarithmic scale of one byte. Any order would find all pairs, as long as it is the same for all sets.
     """
-    slot = F.col("shingle").bitwiseAND(RARITY_SLOTS - 1)
-    frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.cast("int").alias("slot"))
-                .agg(F.count("*").alias("n")).orderBy(F.desc("n"), "slot").limit(FREQUENT_SLOTS).collect())
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[[r.slot for r in frequent]] = [r.n for r in frequent]
+    slot = F.col("shingle").bitwiseAND(RARITY_SLOTS - 1).cast("int")
+    counted = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
+               .withColumn("page", F.shiftright("slot", 10)))
+    counts = np.zeros((RARITY_SLOTS >> 10, 1024), np.uint8)
+    for page, packed in counted.groupBy("page").applyInPandas(_packed_counts, "page int, counts binary").collect():
+        counts[page] = np.frombuffer(packed, np.uint8)
+    counts = counts.ravel()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
