@@ -13,6 +13,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``topk``             - exact inner-product search on a bit-sliced index.
 * ``substring_dedup``  - long passages repeated anywhere in the corpus.
 * ``licenses``         - license notices by ordered signature rules.
+* ``toxicity``         - learned terms, also misspelled, weighed by their context.
+* ``spelling``         - spelling variants led to their most frequent form.
+* ``periodic_runs``    - words that repeat with a short period.
 
 ``queries`` applies every operator to the tables of a data folder.
 """
