@@ -49,7 +49,7 @@ def country_app(location: Column | str) -> Column:
 
 
 def is_all_digits(c: Column | str) -> Column:
-    return col_of(c).rlike("^[0-9]+$")
+    return col_of(c).rlike(r"^[0-9]+\z")
 
 
 def parse_int_text(c: Column | str) -> Column:
@@ -69,7 +69,10 @@ def script_year(c: Column | str, current_year: int = 2025) -> Column:
 
 def year_problem(c: Column | str, current_year: int = 2025) -> Column:
     """Why a year text is unusable: ``not_a_number``, ``too_old``, ``in_future`` or null."""
-    year = parse_int_text(c)
+    text = strip_ws(c)
+    # Any number of digits: a year too long for an integer lies in the future, unless its digits are leading zeros.
+    digits = F.when(is_all_digits(text), F.regexp_replace(text, "^0+(?=[0-9])", ""))
+    year = F.when(F.length(digits) > 9, F.lit(999_999_999)).otherwise(digits.try_cast("int"))
     return (F.when(year.isNull(), F.lit("not_a_number"))
             .when(year < 1000, F.lit("too_old"))
             .when(year > current_year, F.lit("in_future")))

@@ -329,3 +329,13 @@ def test_histogram_puts_values_on_edges_in_the_upper_bin(spark):
     """1950 to 2060 in 50 bins of 2.2 years: 1983 is the lower edge of bin 15."""
     df = spark.createDataFrame([(1950.0,), (1983.0,), (2005.0,), (2049.0,), (2060.0,)], "y double")
     assert {r.bin for r in pf.histogram(df, "y", 50).collect() if r.n_rows} == {0, 15, 25, 45, 49}
+
+
+def test_year_texts_at_the_edges(spark):
+    from bookrank.functions import text as tx
+
+    texts = ["99999999999", "1999\n", "0000000001999", "00", "1999", "2026", "x", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", tx.year_problem("t").alias("p"), tx.is_all_digits("t").alias("d")).orderBy("i").collect()
+    assert [r.p for r in rows] == ["in_future", None, None, "too_old", None, "in_future", "not_a_number", "not_a_number"]
+    assert [r.d for r in rows] == [True, False, True, True, True, True, False, None]
