@@ -21,6 +21,14 @@ _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def free_memory() -> None:
+    """Gives memory that is no longer used back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def frees_memory(run: Callable) -> Callable:
     """A function for ``mapInArrow`` that gives memory back to the system after its last batch.
 
@@ -28,10 +36,7 @@ def frees_memory(run: Callable) -> Callable:
     """
     def run_and_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        free_memory()
 
     return run_and_free
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +117,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFram
                 near = estimated_similarity(_matrix(batch.column("a_bands")), _matrix(batch.column("b_bands")))
                 yield batch.select(["a", "b"]).filter(pa.array(near >= min_percent / 100 - MARGIN))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(frees_memory(run), "a bigint, b bigint")
 
 
 def _full_sets(body: DataFrame, ids: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
@@ -132,10 +131,10 @@ def _full_sets(body: DataFrame, ids: DataFrame, shingle_words: int, scratch: Scr
     return scratch.save(wanted.mapInArrow(frees_memory(run), "id bigint, shingles array<bigint>"))
 
 
-def _packed_counts(rows: pd.DataFrame) -> pd.DataFrame:
+def _packed_counts(rows: pa.Table) -> pa.Table:
     counts = np.zeros(1024, np.uint8)
-    counts[rows["slot"] & 1023] = np.minimum(1 + 8 * np.log2(rows["n"]), 255)
-    return pd.DataFrame({"page": rows["page"].iloc[:1], "counts": [counts.tobytes()]})
+    counts[rows["slot"].to_numpy() & 1023] = np.minimum(1 + 8 * np.log2(rows["n"].to_numpy()), 255)
+    return pa.table({"page": rows["page"].slice(0, 1), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -148,7 +147,7 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     counted = (sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
                .withColumn("page", F.shiftright("slot", 10)))
     counts = np.zeros((RARITY_SLOTS >> 10, 1024), np.uint8)
-    for page, packed in counted.groupBy("page").applyInPandas(_packed_counts, "page int, counts binary").collect():
+    for page, packed in counted.groupBy("page").applyInArrow(_packed_counts, "page int, counts binary").collect():
         counts[page] = np.frombuffer(packed, np.uint8)
     counts = counts.ravel()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
@@ -164,7 +163,7 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
                     [pa.array(np.full(len(rarest), key)), pa.array(np.full(len(rarest), size)), pa.array(rarest),
                      pa.array(np.arange(len(rarest)))], ["id", "size", "shingle", "place"])
 
-    return sets.mapInArrow(run, "id bigint, size bigint, shingle bigint, place bigint")
+    return sets.mapInArrow(frees_memory(run), "id bigint, size bigint, shingle bigint, place bigint")
 
 
 def _across_groups(rarest: DataFrame, groups: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:

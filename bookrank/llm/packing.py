@@ -20,13 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookrank.llm.hashing import frees_memory
+from bookrank.llm.hashing import free_memory, frees_memory
 from bookrank.llm.text import whole_text
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # A worker forgets the ids of words once it knows this many, or after a word of this many bytes.
-CACHE_WORDS, CACHE_BYTES = 800_000, 10_000
+CACHE_WORDS, CACHE_BYTES = 200_000, 10_000
 _SEPARATOR = "\x01"
 
 
@@ -46,8 +46,9 @@ class WordTokenizer:
 
         with open(path, encoding="utf-8") as file:
             definition = file.read()
-        self.model = Tokenizer.from_str(definition)
+        # The parsed definition is large for a moment: it goes before the model comes.
         self.plain = Tokenizer.from_str(self._without_expressions(definition))
+        self.model = Tokenizer.from_str(definition)
         self.plain.model = self.model.model
         vocabulary = self.model.get_vocab()
         suffix = self.model.model.end_of_word_suffix
@@ -59,6 +60,7 @@ class WordTokenizer:
         if ids("Straße one.") != sample or self._plain_ids(["Straße", "one"])[0].tolist() != sample[:-1] or len(self.separator) != 1:
             raise ValueError(f"{path}: needs a tokenizer with marked word ends that drops white space")
         self.forget()
+        free_memory()
 
     @staticmethod
     def _without_expressions(definition: str) -> str:
