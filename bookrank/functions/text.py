@@ -24,6 +24,16 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), _OUTER_WS, "")
 
 
+def remove_ws(c: Column | str) -> Column:
+    """The text without any white space."""
+    return F.regexp_replace(col_of(c), _WS, "")
+
+
+def comparable_text(c: Column | str) -> Column:
+    """Lower case without outer white space, each inner run of white space as one space."""
+    return F.lower(F.regexp_replace(strip_ws(c), f"{_WS}+", " "))
+
+
 def normalize_text(c: Column | str) -> Column:
     """Spaces to ``_``, then outer white space removed, then lower case.
 

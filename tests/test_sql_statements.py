@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from bookrank.plans import catalog_jobs as cat
 from bookrank.plans import cleaning_jobs as cj
 from bookrank.plans import content_jobs as ct
+from bookrank.plans import country_jobs as co
 from bookrank.plans import evaluation_jobs as ej
+from bookrank.plans import history_jobs as hist
 from bookrank.plans import ingest_jobs as ing
 from bookrank.plans import interaction_jobs as ij
 from bookrank.plans import popularity_jobs as pj
@@ -73,6 +76,11 @@ CASES = [
     (rating_state.streaming_rating_state, rating_state.STREAMING_RATING_STATE_SQL),
     (popular_books.streaming_popular_books, popular_books.STREAMING_POPULAR_BOOKS_SQL),
     (daily_changes.streaming_daily_rating_changes, daily_changes.STREAMING_DAILY_RATING_CHANGES_SQL),
+    (cat.title_cards, cat.TITLE_CARDS_SQL),
+    (cat.link_editions_to_works, cat.LINK_EDITIONS_TO_WORKS_SQL),
+    (hist.rating_history, hist.RATING_HISTORY_SQL),
+    (hist.monthly_title_chart, hist.MONTHLY_TITLE_CHART_SQL),
+    (co.cold_start_recommendations, co.COLD_START_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -94,7 +102,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "orphan_ratings", "duplicate_rows", "missing_values", "title_author_stats", "interaction_strength",
     "apply_rating_updates", "encode_titles", "first_edition_per_title", "age_box_stats", "age_summary",
     "age_value_counts", "top_publishers", "top_authors", "cleaning_counts", "top_countries_share", "year_value_counts",
-    "popular_books_script", "most_rated_title_author"}]
+    "popular_books_script", "most_rated_title_author", "title_cards", "link_editions_to_works", "rating_history",
+    "monthly_title_chart", "cold_start_recommendations"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
