@@ -14,6 +14,19 @@ from bookrank.llm import language_model, line_dedup, mixing, near_dedup, packing
 from bookrank.llm.text import Scratch, sent_whole_if_small
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """At most 1,000 texts at once go to a Python worker.
+
+    Whole texts are long: Spark's 10,000 rows take a hundred megabytes on both sides of each
+    running task. The setting stays, since a stage's result is computed after its function returns.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= 1000:
+        spark.conf.set(BATCH_ROWS, 1000)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not in ``dropped``; texts are shuffled only where that list is long."""
     ids = Scratch(docs.sparkSession, "dropped").save(dropped.select("doc_id"))
@@ -22,12 +35,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose perplexity passes the limit of their language."""
+    _short_batches(spark)
     verdicts = language_model.score_quality(docs, queries.trusted_ids(spark, data_dir))
     return _without(docs, verdicts.where("NOT kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that ten or more of them share; those with nothing left go."""
+    _short_batches(spark)
     kept = line_dedup.drop_common_lines(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
     text = F.col("kept_text")
     return (kept.where((F.col("n_dropped") == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
@@ -40,6 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Different texts of one id and texts without an id are documents of their
     own: only such rows get a new number to be compared and dropped by.
     """
+    _short_batches(spark)
     scratch = Scratch(spark, "near-copies")
     digest = F.xxhash64("text")
     unclear = (docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(digest).alias("first"))
@@ -70,6 +86,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces with their ids and places in sequences of 4,096 tokens."""
+    _short_batches(spark)
     return packing.pack_pieces(packing.token_pieces(docs, packing.default_tokenizer()))
 
 
