@@ -100,35 +100,76 @@ def product(x, y):
     return sum(w * y[t] for t, w in x.items() if t in y)
 
 
-def test_ratings_and_texts_together(spark, sf0001, active):
-    value, seen = cells(active), {(u, t) for u, t, *_ in active}
-    _, _, texts = catalog_vectors(sf0001)
+def title_similarity(folder, rows):
+    """Titles of the rows, and the mean of rating and text similarity of two of them."""
+    _, _, texts = catalog_vectors(folder)
     edition, ratings = {}, defaultdict(dict)
-    for _, t, _, isbn, _ in active:
+    for _, t, _, isbn, _ in rows:
         edition[t] = min(isbn, edition.get(t, isbn))
-    for (u, t), r in value.items():
+    for (u, t), r in cells(rows).items():
         ratings[t][u] = r
     by_reader = {t: unit(r, defaultdict(lambda: 1.0, {u: 1.0 for u in r})) for t, r in ratings.items()}
-    want = {}
-    for u in sorted({u for u, *_ in active})[:4]:
-        liked = [t for v, t in value if v == u]
-        scores = {t: sum(product(by_reader.get(t, {}), by_reader[p]) + product(texts[edition[t]], texts[edition[p]]) for p in liked) / 2 / len(liked)
-                  for t in edition if (u, t) not in seen} if liked else {}
-        want[u] = ranked({t: s for t, s in scores.items() if s > 0}, 10)
+    alike = lambda a, b: (product(by_reader.get(a, {}), by_reader.get(b, {})) + product(texts[edition[a]], texts[edition[b]])) / 2
+    return sorted(edition), alike
+
+
+def close_titles(titles, alike, liked, seen, n):
+    scores = {t: sum(alike(t, p) for p in liked) / len(liked) for t in titles if t not in seen} if liked else {}
+    return ranked({t: s for t, s in scores.items() if s > 0}, n)
+
+
+def test_ratings_and_texts_together(spark, sf0001, active):
+    titles, alike = title_similarity(sf0001, active)
+    want = {u: close_titles(titles, alike, [t for v, t in cells(active) if v == u], {t for v, t, *_ in active if v == u}, 10)
+            for u in sorted({u for u, *_ in active})[:4]}
     got = reader_jobs.hybrid_recommendations(spark, sf0001).where(f"user_id <= {max(want)}").collect()
     assert_lists(got, want)
 
 
-def test_ranking_metrics(spark, sf0001, active):
-    total = defaultdict(int)
-    for u, t, r, *_ in active:
-        total[u, t] += r or 0
-    readers, test = sorted({u for u, _ in total}), set()
-    for u in readers:
-        own = sorted((k for k in total if k[0] == u), key=lambda k: hashlib.md5(f"{k[0]}:{k[1]}".encode()).hexdigest())
-        test |= set(own[:math.floor(0.2 * len(own) + 0.5)])
-    train = {k: math.log2(1 + s) for k, s in total.items() if k not in test}
-    titles = sorted({t for _, t in train})
+def test_every_reader_gets_a_list(spark, sf0001, active, tmp_path):
+    titles, alike = title_similarity(sf0001, active)
+    close = {t: sum(alike(t, p) > 0 for p in titles if p != t) for t in titles[::10]}
+    lonely = min(close, key=lambda t: (close[t], t))
+    isbn = {t: i for _, t, _, i, _ in active}
+    n = close[lonely] + 8
+    # Made-up readers of a made-up country: without ratings, with one title few others resemble, with some titles but nothing liked.
+    idle, narrow, unhappy = 90_000_001, 90_000_002, 90_000_003
+    own = [(narrow, isbn[lonely], 8), *((unhappy, isbn[t], 0) for t in (titles[0], titles[-1], lonely))]
+    duckdb.sql(f"COPY (FROM '{sf0001}/books.parquet') TO '{tmp_path}/books.parquet'")
+    duckdb.sql(f"""COPY (FROM '{sf0001}/readers.parquet' UNION ALL SELECT unnest([{idle}, {narrow}, {unhappy}]), 'poseidonis, sea, atlantis', NULL)
+        TO '{tmp_path}/readers.parquet'""")
+    duckdb.sql(f"COPY (FROM '{sf0001}/ratings.parquet' UNION ALL VALUES {', '.join(map(str, own))}) TO '{tmp_path}/ratings.parquet'")
+    rows = merged(tmp_path)
+    overall = Counter(t for _, t, r, *_ in rows if r is not None)
+    here = Counter(t for u, t, *_ in rows if u >= idle)
+    seen, liked = defaultdict(set), defaultdict(list)
+    for u, t, *_ in rows:
+        seen[u].add(t)
+    for u, t in cells(rows):
+        if t in isbn:
+            liked[u].append(t)
+
+    lists = reader_jobs.publish_reader_lists(spark, str(tmp_path), n=n, lists_dir=str(tmp_path / "lists"))
+    assert lists.count() == spark.read.parquet(str(tmp_path / "lists")).count()
+    got = defaultdict(list)
+    for r in lists.orderBy("user_id", "rank").collect():
+        got[r.user_id].append(r)
+    assert set(got) == {u for u, in duckdb.sql(f"SELECT user_id FROM '{tmp_path}/readers.parquet'").fetchall()}
+    occasional = next(u for u in sorted(liked) if u not in {u for u, *_ in active})
+    for u in (idle, narrow, unhappy, occasional):
+        want = [(t, "personal") for t, _ in close_titles(titles, alike, liked[u], seen[u], n)]
+        left = overall.keys() - seen[u] - {t for t, _ in want}
+        if u >= idle:
+            want += [(t, "country") for t in sorted(left & here.keys(), key=lambda t: (-here[t], t))]
+            want += [(t, "all") for t in sorted(left - here.keys(), key=lambda t: (-overall[t], t))]
+        assert [(r.book_title, r.source) for r in got[u]][:len(want)] == want[:n], u
+        assert [r.rank for r in got[u]] == list(range(1, n + 1))
+    assert {r.source for r in got[narrow]} == {"personal", "country", "all"}
+
+
+def train_tops(train):
+    """Readers, titles and, per recommender, each reader's ten best titles outside ``train`` (strength by reader and title)."""
+    readers, titles = sorted({u for u, _ in train}), sorted({t for _, t in train})
     a = np.array([[train.get((u, t), 0.0) for t in titles] for u in readers])
     known = np.array([[(u, t) in train for t in titles] for u in readers])
     unit_columns = a / np.maximum(np.linalg.norm(a, axis=0), 1e-300)
@@ -136,9 +177,26 @@ def test_ranking_metrics(spark, sf0001, active):
     k = min(15, min(a.shape) - 1)
     scores = {"popularity": np.tile(known.sum(axis=0), (len(readers), 1)), "item_cosine": known @ (unit_columns.T @ unit_columns),
               "svd": (u_[:, :k] * s_[:k]) @ v_[:k]}
+    return readers, titles, {
+        name: [[t for t, _ in ranked({t: s for t, s, seen in zip(titles, row, mask) if not seen}, 10)] for row, mask in zip(score, known)]
+        for name, score in scores.items()}
+
+
+def rating_sums(rows):
+    total = defaultdict(int)
+    for u, t, r, *_ in rows:
+        total[u, t] += r or 0
+    return total
+
+
+def test_ranking_metrics(spark, sf0001, active):
+    total, test = rating_sums(active), set()
+    for u in {u for u, _ in total}:
+        own = sorted((k for k in total if k[0] == u), key=lambda k: hashlib.md5(f"{k[0]}:{k[1]}".encode()).hexdigest())
+        test |= set(own[:math.floor(0.2 * len(own) + 0.5)])
+    readers, titles, lists = train_tops({k: math.log2(1 + s) for k, s in total.items() if k not in test})
     got = {(r.recommender, r.k): r[2:] for r in svd_jobs.ranking_metrics_by_recommender(spark, sf0001).collect()}
-    for name, score in scores.items():
-        tops = [[t for t, _ in ranked({t: s for t, s, seen in zip(titles, row, mask) if not seen}, 10)] for row, mask in zip(score, known)]
+    for name, tops in lists.items():
         for n in (5, 10):
             figures = []
             for u, top in zip(readers, tops):
@@ -150,6 +208,26 @@ def test_ranking_metrics(spark, sf0001, active):
             assert np.allclose(got[name, n], [*np.mean(figures, axis=0), coverage]), (name, n)
 
 
+def test_lists_against_later_ratings(spark, sf0001, active):
+    past = rating_sums(active)
+    readers, _, lists = train_tops({k: math.log2(1 + s) for k, s in past.items()})
+    books = {i: t for _, t, _, i, _ in merged(sf0001)}
+    first = {}
+    for u, isbn, at in duckdb.sql(f"""SELECT user_id, isbn, strftime(changed_at::TIMESTAMP, '%Y-%m-01') FROM '{sf0001}/rating_updates.parquet' f
+            SEMI JOIN '{sf0001}/books.parquet' b ON b.isbn = f.isbn WHERE op = 'upsert'""").fetchall():
+        pair = u, books.get(isbn, isbn)
+        if u in readers and pair not in past:
+            first[pair] = min(at, first.get(pair, at))
+    months = Counter(first.values())
+    want = {}
+    for name, tops in lists.items():
+        for n in (5, 10):
+            hits = Counter(month for (u, t), month in first.items() if t in tops[readers.index(u)][:n])
+            want |= {(name, n, month): (pairs, hits[month] / pairs) for month, pairs in months.items()}
+    got = svd_jobs.backtest_on_later_ratings(spark, sf0001).collect()
+    assert {(r.recommender, r.k, str(r.month)): (r.n_pairs, r.recall) for r in got} == want and len(got) == len(want)
+
+
 def test_rating_predictions_beat_the_mean(spark, sf0001, tmp_path):
     rows = prediction_jobs.predict_explicit_ratings(spark, sf0001, str(tmp_path / "m")).collect()
     pairs = Counter(u for u, _ in {(u, t) for u, t, r, *_ in merged(sf0001) if r})
