@@ -10,6 +10,8 @@ partition of a user with very many items.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,3 +143,57 @@ def approximate_neighbors(cells: DataFrame, item: str, user: str, k: int, sample
     directed = exact.where(F.col("similarity") > 0).select(
         F.col("item_a").alias("item"), F.col("item_b").alias("neighbor"), "similarity")
     return nearest_neighbors(directed, k)
+
+
+BLOCK_ITEMS, BLOCK_USERS = 1 << 15, 1 << 10
+
+
+def _best_in_block(index: pd.DataFrame, asked: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` items of one block with the highest positive score for each user of one block.
+
+    Rows of ``asked`` without a value name a seen item in place of an axis.
+    """
+    if index.empty or asked.empty:
+        return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
+    index = index.sort_values("axis", kind="stable")
+    items, item = np.unique(index["item_id"].to_numpy(), return_inverse=True)
+    axes, first = np.unique(index["axis"].to_numpy(), return_index=True)
+    ends, value = np.append(first, len(index)), index["value"].to_numpy()
+    found = []
+    for user, own in asked.groupby("user_id", sort=False):
+        axis, weight = own["axis"].to_numpy(), own["value"].to_numpy(np.float64)
+        is_seen = np.isnan(weight)
+        seen, axis, weight = axis[is_seen], axis[~is_seen], weight[~is_seen]
+        at = np.searchsorted(axes, axis)
+        hit = (at < len(axes)) & (axes[np.minimum(at, len(axes) - 1)] == axis)
+        at, weight = at[hit], weight[hit]
+        size = ends[at + 1] - ends[at]
+        place = np.repeat(ends[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        score = np.bincount(item[place], value[place] * np.repeat(weight, size), len(items))
+        score[np.isin(items, seen)] = 0
+        some = np.flatnonzero(score > 0)
+        best = some[np.lexsort((some, -np.round(score[some], 9)))[:n]]
+        found.append(pd.DataFrame({"user_id": user, "item_id": items[best], "score": score[best]}))
+    return pd.concat(found)
+
+
+def best_unseen_by_profile(profiles: DataFrame, vectors: DataFrame, seen: DataFrame, n: int,
+                           block_items: int = BLOCK_ITEMS, block_users: int = BLOCK_USERS) -> DataFrame:
+    """Candidates ``(user_id, item_id, score)`` for each user's ``n`` best items by the product of profile and item vector.
+
+    ``profiles (user_id, axis, value)`` and ``vectors (item_id, axis, value)`` are sparse and not
+    negative; ``seen (user_id, item_id)`` is left out. Ties (9 decimals) go to the smaller item id.
+    Every block of users meets every block of items once and keeps its ``n`` best there, so the
+    single products never leave a task, and a task holds one block of each.
+    """
+    count = lambda df, column: df.agg(F.count_distinct(column)).first()[0]
+    n_items, n_users = count(vectors, "item_id") // block_items + 1, count(profiles, "user_id") // block_users + 1
+    item_block, user_block = (F.pmod(F.xxhash64(c), F.lit(k)).cast("bigint") for c, k in (("item_id", n_items), ("user_id", n_users)))
+    every = lambda k: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(k - 1).cast("bigint")))
+    met = lambda df: df.repartition(n_items * n_users, "item_block", "user_block").groupBy("item_block", "user_block")
+    index = vectors.select(item_block.alias("item_block"), every(n_users).alias("user_block"), F.col("item_id").cast("bigint"), "axis", "value")
+    known = seen.join(profiles.select("user_id").distinct(), "user_id", "left_semi")
+    asked = (profiles.select(every(n_items).alias("item_block"), user_block.alias("user_block"), "user_id", "axis", "value")
+             .union(known.select(item_block, user_block, "user_id", F.col("item_id").cast("bigint"), F.lit(None).cast("double"))))
+    return met(index).cogroup(met(asked)).applyInPandas(
+        lambda left, right: _best_in_block(left, right, n), "user_id bigint, item_id bigint, score double")

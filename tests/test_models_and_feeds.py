@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookrank.operators import factorization as fz
+from bookrank.operators import similarity
 from bookrank.operators.updates import apply_changes
 from bookrank.sources import catalog_export as cx
 from bookrank.sources.tables import RATING_UPDATES_SCHEMA
@@ -62,6 +63,20 @@ def test_top_n_unseen_matches_brute_force(spark):
         assert mine == want
 
 
+@pytest.mark.parametrize("block_items,block_users", [(4, 3), (1000, 1000)])
+def test_best_items_by_profile_match_brute_force(spark, block_items, block_users):
+    rng = np.random.default_rng(3)
+    items, users = (np.where(rng.random((n, 12)) < 0.3, rng.integers(1, 4, (n, 12)), 0) for n in (30, 9))
+    seen = {(u, i) for u in range(9) for i in range(30) if rng.random() < 0.2}
+    axis = lambda a: (1 << 62) + a  # too large for a double
+    table = lambda m, name: spark.createDataFrame([(i, axis(a), float(m[i, a])) for i, a in np.argwhere(m).tolist()], f"{name} bigint, axis bigint, value double")
+    got = similarity.best_unseen_by_profile(table(users, "user_id"), table(items, "item_id"),
+                                            spark.createDataFrame(sorted(seen), "user_id bigint, item_id bigint"), 5, block_items, block_users)
+    best = {u: sorted((-r.score, r.item_id) for r in got.collect() if r.user_id == u)[:5] for u in range(9)}
+    score = users @ items.T
+    assert best == {u: sorted((-float(score[u, i]), i) for i in range(30) if score[u, i] and (u, i) not in seen)[:5] for u in range(9)}
+
+
 def test_model_round_trip(spark, tmp_path):
     _, pairs = _matrix(spark, seed=2)
     model = fz.fit_svd(pairs, "user_id", "book_title", "strength", 3)
