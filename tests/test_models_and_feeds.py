@@ -17,6 +17,7 @@ from bookrank.operators import similarity
 from bookrank.operators.updates import apply_changes
 from bookrank.sources import catalog_export as cx
 from bookrank.sources.tables import RATING_UPDATES_SCHEMA
+from tests.helpers import assert_same_rows
 
 
 def _matrix(spark, seed=0, users=40, items=25, density=0.3):
@@ -355,3 +356,19 @@ def test_core_rows_follow_replaced_tables(spark, tmp_path):
     for n_users in (3, 7):
         write(n_users)
         assert ij.app_core_rows(spark, str(tmp_path), min_user=0, min_title=0).count() == 4 * n_users
+
+
+def test_cosine_candidates_of_many_blocks_hold_the_nearest_items(spark):
+    draw = np.random.default_rng(5)
+    # Reader 0 rated every title; other ratings are drawn for the test.
+    matrix = np.where(draw.random((30, 40)) < 0.2, draw.integers(1, 11, (30, 40)), 0)
+    matrix[0] = 3
+    cells = spark.createDataFrame([(f"t{i:02}", int(u), float(matrix[u, i])) for u, i in zip(*np.nonzero(matrix))],
+                                  "title string, reader bigint, value double")
+    found = similarity.cosine_candidates(cells, "title", "reader", 4, block_items=15, block_users=7)
+    assert found.count() <= 40 * 4 * 3
+    unit = matrix / np.linalg.norm(matrix, axis=0)
+    cosine = unit.T @ unit
+    want = [(f"t{i:02}", rank, f"t{j:02}", cosine[i, j]) for i in range(40)
+            for rank, j in enumerate(sorted(set(range(40)) - {i}, key=lambda j: (-round(cosine[i, j], 9), j))[:4], 1)]
+    assert_same_rows(similarity.nearest_neighbors(found, 4).select("item", "rank", "neighbor", "similarity").collect(), want)
