@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 
 from bookrank.functions.stopwords import english_stop_words
-from bookrank.plans import content_jobs, ingest_jobs, prediction_jobs, reader_jobs, refresh_jobs, svd_jobs
+from bookrank.operators import similarity
+from bookrank.plans import content_jobs, ingest_jobs, prediction_jobs, reader_jobs, refresh_jobs, similarity_jobs, svd_jobs
 from bookrank.sources.tables import read_table
 from bookrank.sources.versions import latest_version, publish_version
 
@@ -338,3 +339,14 @@ def test_first_rows_of_tables(spark, sf0001):
     changes = profile_jobs.rating_changes_by_reader(spark, sf0001).collect()
     assert sum(r.n_changes for r in changes) == con.sql(f"SELECT count(DISTINCT update_id) FROM '{sf0001}/rating_updates.parquet'").fetchall()[0][0]
     assert [r.rank for r in sorted(changes, key=lambda r: (-r.n_changes, -r.n_deletes, r.user_id))] == list(range(1, len(changes) + 1))
+
+
+@pytest.fixture
+def no_pair_table(monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("builds a table of all pairs")
+    monkeypatch.setattr(similarity, "cosine_pairs", refuse)
+
+
+def test_nearest_titles_need_no_table_of_all_pairs(spark, sf0001, no_pair_table):
+    similarity_jobs.item_knn_recommendations(spark, sf0001).collect()
