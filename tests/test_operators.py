@@ -339,3 +339,13 @@ def test_year_texts_at_the_edges(spark):
     rows = df.select("i", tx.year_problem("t").alias("p"), tx.is_all_digits("t").alias("d")).orderBy("i").collect()
     assert [r.p for r in rows] == ["in_future", None, None, "too_old", None, "in_future", "not_a_number", "not_a_number"]
     assert [r.d for r in rows] == [True, False, True, True, True, True, False, None]
+
+
+def test_content_neighbors_over_blocks_equal_those_of_all_pairs(spark):
+    from bookrank.operators import content as ct
+
+    texts = [(f"d{i:02}", f"common word{i % 7} word{i % 5} name{i % 11}") for i in range(60)]
+    weights = ct.tfidf(spark.createDataFrame(texts, "doc string, text string"), "doc", "text")
+    found = ct.top_k_neighbors(weights, "doc", 5).select("doc_a", "rank", "doc_b", F.round("similarity", 9))
+    want = ct.top_similar(ct.document_cosine(weights, "doc"), 5).select("doc_a", "rank", "doc_b", F.round("similarity", 9))
+    assert sorted(found.collect()) == sorted(want.collect())
