@@ -350,3 +350,7 @@ def no_pair_table(monkeypatch):
 
 def test_nearest_titles_need_no_table_of_all_pairs(spark, sf0001, no_pair_table):
     similarity_jobs.item_knn_recommendations(spark, sf0001).collect()
+
+
+def test_similar_readers_need_no_table_of_all_pairs(spark, sf0001, no_pair_table):
+    assert reader_jobs.reader_neighbor_recommendations(spark, sf0001).count()
