@@ -349,3 +349,14 @@ def test_content_neighbors_over_blocks_equal_those_of_all_pairs(spark):
     found = ct.top_k_neighbors(weights, "doc", 5).select("doc_a", "rank", "doc_b", F.round("similarity", 9))
     want = ct.top_similar(ct.document_cosine(weights, "doc"), 5).select("doc_a", "rank", "doc_b", F.round("similarity", 9))
     assert sorted(found.collect()) == sorted(want.collect())
+
+
+def test_book_totals_are_dealt_out_by_book_before_they_are_added_up(spark):
+    from bookrank.operators.popularity import per_book_totals
+
+    ratings = spark.createDataFrame([(1, "a", 4), (1, "a", None), (2, "a", 5), (2, "b", 0), (9, "b", 7)],
+                                    "user_id bigint, isbn string, book_rating int")
+    totals = per_book_totals(ratings, spark.createDataFrame([(1,), (2,)], "user_id bigint"))
+    assert sorted(map(tuple, totals.collect())) == [("a", 3, 2, 9), ("b", 1, 1, 0)]
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Join")
