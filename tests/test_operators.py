@@ -360,3 +360,11 @@ def test_book_totals_are_dealt_out_by_book_before_they_are_added_up(spark):
     assert sorted(map(tuple, totals.collect())) == [("a", 3, 2, 9), ("b", 1, 1, 0)]
     plan = totals._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Join")
+
+
+def test_unseen_items_are_listed_after_the_last_join(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, None)], "user_id bigint, book_title string")
+    unseen = ia.unseen_items(rows.select("user_id"), rows.select("book_title"), rows, "user_id", "book_title")
+    assert sorted(map(tuple, unseen.collect())) == [(1, "c"), (2, "a"), (2, "b"), (3, "a"), (3, "b"), (3, "c")]
+    plan = unseen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
