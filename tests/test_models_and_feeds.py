@@ -372,3 +372,9 @@ def test_cosine_candidates_of_many_blocks_hold_the_nearest_items(spark):
     want = [(f"t{i:02}", rank, f"t{j:02}", cosine[i, j]) for i in range(40)
             for rank, j in enumerate(sorted(set(range(40)) - {i}, key=lambda j: (-round(cosine[i, j], 9), j))[:4], 1)]
     assert_same_rows(similarity.nearest_neighbors(found, 4).select("item", "rank", "neighbor", "similarity").collect(), want)
+
+
+def test_predicted_scores_get_their_titles_without_a_shuffle(spark):
+    pairs = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0), (3, "b", 1.0)], "user_id bigint, book_title string, strength double")
+    scores = fz.predict_all(fz.fit_svd(pairs, "user_id", "book_title", "strength", 1))
+    assert "strategy=broadcast" in scores._jdf.queryExecution().optimizedPlan().toString()
