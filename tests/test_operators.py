@@ -368,3 +368,13 @@ def test_unseen_items_are_listed_after_the_last_join(spark):
     assert sorted(map(tuple, unseen.collect())) == [(1, "c"), (2, "a"), (2, "b"), (3, "a"), (3, "b"), (3, "c")]
     plan = unseen._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_approximate_neighbors_need_no_table_of_pairs(spark, monkeypatch):
+    def no_pairs(*args, **kwargs):
+        raise AssertionError("all pairs were built")
+
+    monkeypatch.setattr(sim, "cosine_pairs", no_pairs)
+    cells = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 2.0), ("c", 1, 1.0), ("c", 2, 5.0)], "book_title string, user_id bigint, value double")
+    found = sim.approximate_neighbors(cells, "book_title", "user_id", 1, sample_fraction=1.0).collect()
+    assert {(r["item"], r["neighbor"]) for r in found} == {("a", "b"), ("b", "a"), ("c", "a")}
