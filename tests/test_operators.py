@@ -378,3 +378,10 @@ def test_approximate_neighbors_need_no_table_of_pairs(spark, monkeypatch):
     cells = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 2.0), ("c", 1, 1.0), ("c", 2, 5.0)], "book_title string, user_id bigint, value double")
     found = sim.approximate_neighbors(cells, "book_title", "user_id", 1, sample_fraction=1.0).collect()
     assert {(r["item"], r["neighbor"]) for r in found} == {("a", "b"), ("b", "a"), ("c", "a")}
+
+
+def test_neighbors_of_some_items_are_searched_among_all(spark):
+    cells = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 1.0), ("b", "y", 1.0), ("c", "y", 1.0)], "doc string, term string, value double")
+    asked = spark.createDataFrame([("b",), ("unknown",)], "doc string")
+    near = sim.cosine_candidates(cells, "doc", "term", 5, asked=asked).collect()
+    assert sorted((r["item"], r["neighbor"], round(r["similarity"], 9)) for r in near) == [("b", "a", 0.707106781), ("b", "c", 0.707106781)]
