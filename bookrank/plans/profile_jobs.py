@@ -15,6 +15,7 @@ from bookrank.operators.ranking import group_positions, top_n
 from bookrank.plans.common import CURRENT_YEAR, cleaned, core_tables, merged_rows, table
 from bookrank.plans.sql_snippets import (APP_ROWS, COUNTRY_SCRIPT, MERGED, NORM, PARSE_INT, SCRIPT_ROWS,
                                          SCRIPT_YEAR)
+from bookrank.sources.storage import materialize
 
 ALL_TABLES = ("readers", "books", "ratings", "rating_updates", "books_csv_lines")
 CORE = ("readers", "books", "ratings")
@@ -200,11 +201,11 @@ RATINGS_PER_USER_SQL = ("SELECT user_id, count(*) AS n_rows, count(*) FILTER (WH
 
 
 def _weighted_ages(spark, data_dir):
-    """``(age, n_rows)``: reader ages weighted by their merged-row counts (rating grain, no wide join)."""
+    """``(age, n_rows)``: merged rows per reader age (rating grain, no wide join), written once for all figures."""
     from bookrank.operators.cleaning import rating_weights
     t = core_tables(spark, data_dir)
-    return t["readers"].select("user_id", "age").join(
-        rating_weights(t["ratings"], t["readers"], t["books"]), "user_id").select("age", "n_rows")
+    weighted = t["readers"].select("user_id", "age").join(rating_weights(t["ratings"], t["readers"], t["books"]), "user_id")
+    return materialize(weighted.groupBy("age").agg(F.sum("n_rows").alias("n_rows")), "age-counts")
 
 
 def _ages(spark, data_dir):

@@ -378,3 +378,10 @@ def test_predicted_scores_get_their_titles_without_a_shuffle(spark):
     pairs = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0), (3, "b", 1.0)], "user_id bigint, book_title string, strength double")
     scores = fz.predict_all(fz.fit_svd(pairs, "user_id", "book_title", "strength", 1))
     assert "strategy=broadcast" in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_age_figures_start_from_one_row_per_age(spark, sf0001):
+    from bookrank.plans.profile_jobs import _weighted_ages
+
+    ages = [r.age for r in _weighted_ages(spark, sf0001).collect()]
+    assert len(ages) == len(set(ages))
