@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookrank.sources.storage import materialize
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -195,9 +197,19 @@ def top_values(df: DataFrame, col: str, n: int, count_col: str = "n_rows") -> Da
     return ranked.select("rank", col, count_col)
 
 
+def _counted_values(df: DataFrame, col: str) -> DataFrame:
+    """``(v, n)``: the rows of each non-null value, written so that ``df`` is computed once."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counts, "value-counts")
+
+
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
-    """Equal-width bins from min to max; the last bin is closed; empty bins kept."""
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    """Equal-width bins from min to max; the last bin is closed; empty bins kept.
+
+    The rows are read once, to count each value; the range and the bins come from these counts.
+    """
+    values = _counted_values(df, col)
+    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     spark = df.sparkSession
     schema = "bin int, lower double, upper double, n_rows bigint"
     if stats["lo"] is None:
@@ -207,7 +219,6 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     # A value belongs to the last bin whose lower edge it reaches. Comparing with the edges
     # themselves keeps values that stand on an edge in the right bin, which a rounded quotient does not.
     edges = F.array(*[F.lit(lo + i * width) for i in range(1, bins)]) if width else F.array().cast("array<double>")
-    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     b = F.size(F.filter(edges, lambda e: e <= F.col("v")))
     counts = values.groupBy(b.alias("bin")).agg(F.sum("n").alias("n_rows"))
     axis = spark.range(bins).select(F.col("id").cast("int").alias("bin"))

@@ -385,3 +385,16 @@ def test_neighbors_of_some_items_are_searched_among_all(spark):
     asked = spark.createDataFrame([("b",), ("unknown",)], "doc string")
     near = sim.cosine_candidates(cells, "doc", "term", 5, asked=asked).collect()
     assert sorted((r["item"], r["neighbor"], round(r["similarity"], 9)) for r in near) == [("b", "a", 0.707106781), ("b", "c", 0.707106781)]
+
+
+def test_histogram_read_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    years = spark.createDataFrame([(1990.0,), (1990.0,), (2000.0,), (2001.0,)], "y double")
+    counted = years.select(F.udf(seen, "double").asNondeterministic()("y").alias("y"))
+    assert sum(r.n_rows for r in pf.histogram(counted, "y", 5).collect()) == 4
+    assert read.value == 4
