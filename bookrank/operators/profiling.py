@@ -236,21 +236,21 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -
     ``(value, count)`` pairs; each pair then adds its share to every grid point
     through an array expression, and the per-point sums are one aggregation.
     """
-    c = F.col(col)
-    stats = df.agg(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"),
-                   F.stddev_samp(c).alias("sd")).first()
+    counts = _counted_values(df, col)
+    v, cnt = F.col("v"), F.col("n")
+    stats = counts.agg(F.sum(cnt).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"), (F.sum(v * cnt) / F.sum(cnt)).alias("mean")).first()
     spark = df.sparkSession
     schema = "point int, x double, density double"
-    if not stats["n"] or stats["sd"] is None or stats["sd"] == 0:
+    if not stats["n"] or stats["n"] < 2 or stats["lo"] == stats["hi"]:
         return spark.createDataFrame([], schema)
-    n, lo, hi, sd = stats["n"], float(stats["lo"]), float(stats["hi"]), float(stats["sd"])
+    n, lo, hi = stats["n"], float(stats["lo"]), float(stats["hi"])
+    sd = math.sqrt(counts.agg(F.sum(cnt * F.pow(v - F.lit(stats["mean"]), 2))).first()[0] / (n - 1))
     h = sd * n ** (-1 / 5)
     step = (hi - lo) / (points - 1)
     scale = (hi - lo) / bins / (h * math.sqrt(2 * math.pi))
-    counts = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     contrib = counts.select(F.posexplode(F.transform(
-        grid, lambda p: F.col("cnt") * F.exp(-0.5 * F.pow((F.lit(lo) + p * F.lit(step) - F.col("v")) / F.lit(h), 2))
+        grid, lambda p: F.col("n") * F.exp(-0.5 * F.pow((F.lit(lo) + p * F.lit(step) - F.col("v")) / F.lit(h), 2))
     )).alias("point", "w"))
     return (contrib.groupBy("point").agg(F.sum("w").alias("s"))
             .select(F.col("point").cast("int"), (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),

@@ -387,7 +387,7 @@ def test_neighbors_of_some_items_are_searched_among_all(spark):
     assert sorted((r["item"], r["neighbor"], round(r["similarity"], 9)) for r in near) == [("b", "a", 0.707106781), ("b", "c", 0.707106781)]
 
 
-def test_histogram_read_the_rows_once(spark):
+def test_histogram_and_density_read_the_rows_once(spark):
     read = spark.sparkContext.accumulator(0)
 
     def seen(value):
@@ -398,3 +398,5 @@ def test_histogram_read_the_rows_once(spark):
     counted = years.select(F.udf(seen, "double").asNondeterministic()("y").alias("y"))
     assert sum(r.n_rows for r in pf.histogram(counted, "y", 5).collect()) == 4
     assert read.value == 4
+    assert len(pf.kernel_density(counted, "y", 7, 5).collect()) == 7
+    assert read.value == 8
