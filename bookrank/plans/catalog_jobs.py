@@ -21,7 +21,8 @@ def title_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = core_tables(spark, data_dir)
     stars = range(11)
-    per_isbn = (t["ratings"].join(t["readers"].select("user_id"), "user_id").groupBy("isbn")
+    # Dealt out by book first: a task then holds totals of its own books only, not of most books.
+    per_isbn = (t["ratings"].join(t["readers"].select("user_id"), "user_id").select("isbn", "book_rating").repartition("isbn").groupBy("isbn")
                 .agg(F.count("book_rating").alias("num"), F.sum("book_rating").alias("total"),
                      *[F.count_if(F.col("book_rating") == k).alias(f"n{k}") for k in stars]))
     # In a shifted row every field sits one column to the left.

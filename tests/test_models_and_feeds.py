@@ -385,3 +385,9 @@ def test_age_figures_start_from_one_row_per_age(spark, sf0001):
 
     ages = [r.age for r in _weighted_ages(spark, sf0001).collect()]
     assert len(ages) == len(set(ages))
+
+
+def test_title_cards_add_up_a_books_ratings_in_one_task(spark, sf0001):
+    from bookrank.plans.catalog_jobs import title_cards
+
+    assert "RepartitionByExpression" in title_cards(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
