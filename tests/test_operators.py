@@ -400,3 +400,14 @@ def test_histogram_and_density_read_the_rows_once(spark):
     assert read.value == 4
     assert len(pf.kernel_density(counted, "y", 7, 5).collect()) == 7
     assert read.value == 8
+
+
+def test_ratings_by_country_are_dealt_out_by_book(spark):
+    from bookrank.plans.country_jobs import ratings_by_country
+
+    ratings = spark.createDataFrame([(1, "a", 4), (2, "a", None), (2, "b", 0), (3, "a", 1)], "user_id bigint, isbn string, book_rating int")
+    readers = spark.createDataFrame([(1, "spain"), (2, "spain"), (3, None)], "user_id bigint, country string")
+    counts = ratings_by_country(ratings, readers)
+    assert {tuple(r) for r in counts.collect()} == {("spain", "a", 1), ("spain", "b", 1), (None, "a", 1)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Join")
