@@ -354,3 +354,10 @@ def test_nearest_titles_need_no_table_of_all_pairs(spark, sf0001, no_pair_table)
 
 def test_similar_readers_need_no_table_of_all_pairs(spark, sf0001, no_pair_table):
     assert reader_jobs.reader_neighbor_recommendations(spark, sf0001).count()
+
+
+def test_lists_from_rated_titles_need_no_table_of_all_pairs(spark, no_pair_table):
+    train = spark.createDataFrame([(1, "a", 2.0), (1, "b", 1.0), (2, "b", 1.0), (2, "c", 3.0), (3, "d", 0.0)],
+                                  "user_id bigint, book_title string, strength double")
+    lists = {(r.user_id, r["rank"]): (r.book_title, round(r.score, 6)) for r in svd_jobs.item_cosine_top(train, 1).collect()}
+    assert lists == {(1, 1): ("c", 0.707107), (2, 1): ("a", 0.707107), (3, 1): ("a", 0.0)}
