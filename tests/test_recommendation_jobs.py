@@ -361,3 +361,16 @@ def test_lists_from_rated_titles_need_no_table_of_all_pairs(spark, no_pair_table
                                   "user_id bigint, book_title string, strength double")
     lists = {(r.user_id, r["rank"]): (r.book_title, round(r.score, 6)) for r in svd_jobs.item_cosine_top(train, 1).collect()}
     assert lists == {(1, 1): ("c", 0.707107), (2, 1): ("a", 0.707107), (3, 1): ("a", 0.0)}
+
+
+def test_popular_texts_are_compared_in_blocks(spark, sf0001, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("builds a row for every pair of texts with a common word")
+    monkeypatch.setattr(content_jobs.ct, "document_cosine", refuse)
+    lists = content_jobs.content_recommendations_app(spark, sf0001, min_count=10).collect()
+    assert lists and all(r.book_title != r.query_title for r in lists)
+
+
+def test_the_best_texts_cover_the_best_titles(spark):
+    texts = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",), ("c",)], "book_title string")
+    assert [similarity.members_to_search(texts, "book_title", n) for n in (1, 2, 9)] == [4, 6, 7]
