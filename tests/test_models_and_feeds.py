@@ -78,6 +78,15 @@ def test_best_items_by_profile_match_brute_force(spark, block_items, block_users
     assert best == {u: sorted((-float(score[u, i]), i) for i in range(30) if score[u, i] and (u, i) not in seen)[:5] for u in range(9)}
 
 
+def test_an_item_scores_as_the_best_of_its_parts(spark):
+    vectors = spark.createDataFrame([(1, 10, 1, 1.0), (1, 11, 1, 2.0), (1, 11, 2, 2.0), (2, 12, 1, 3.0), (3, 13, 2, 9.0)],
+                                    "item_id int, part bigint, axis bigint, value double")
+    profiles = spark.createDataFrame([(7, 1, 1.0)], "user_id bigint, axis bigint, value double")
+    seen = spark.createDataFrame([], "user_id bigint, item_id int")
+    got = similarity.best_unseen_by_profile(profiles, vectors, seen, 5).collect()
+    assert sorted(map(tuple, got)) == [(7, 1, 2.0), (7, 2, 3.0)]
+
+
 def test_model_round_trip(spark, tmp_path):
     _, pairs = _matrix(spark, seed=2)
     model = fz.fit_svd(pairs, "user_id", "book_title", "strength", 3)
