@@ -78,6 +78,20 @@ def test_best_items_by_profile_match_brute_force(spark, block_items, block_users
     assert best == {u: sorted((-float(score[u, i]), i) for i in range(30) if score[u, i] and (u, i) not in seen)[:5] for u in range(9)}
 
 
+@pytest.mark.parametrize("whole_entries", [0, 1000])
+def test_best_items_for_likes_match_brute_force(spark, whole_entries):
+    rng = np.random.default_rng(4)
+    vectors = np.where(rng.random((200, 12)) < 0.2, rng.integers(1, 4, (200, 12)), 0)
+    likes = np.where(rng.random((9, 200)) < 0.05, rng.integers(1, 3, (9, 200)), 0)
+    seen = {(u, i) for u in range(9) for i in range(200) if rng.random() < 0.2}
+    table = lambda m, names: spark.createDataFrame([(i, a, float(m[i, a])) for i, a in np.argwhere(m).tolist()], names)
+    got = similarity.best_unseen_for_likes(table(likes, "user_id bigint, item_id int, weight double"), table(vectors, "item_id int, axis bigint, value double"),
+                                           spark.createDataFrame(sorted(seen), "user_id bigint, item_id int"), 5, whole_entries).collect()
+    best = {u: sorted((-r.score, r.item_id) for r in got if r.user_id == u)[:5] for u in range(9)}
+    score = likes @ vectors @ vectors.T
+    assert best == {u: sorted((-float(score[u, i]), i) for i in range(200) if score[u, i] and not likes[u, i] and (u, i) not in seen)[:5] for u in range(9)}
+
+
 def test_an_item_scores_as_the_best_of_its_parts(spark):
     vectors = spark.createDataFrame([(1, 10, 1, 1.0), (1, 11, 1, 2.0), (1, 11, 2, 2.0), (2, 12, 1, 3.0), (3, 13, 2, 9.0)],
                                     "item_id int, part bigint, axis bigint, value double")
