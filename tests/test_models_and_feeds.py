@@ -101,6 +101,18 @@ def test_an_item_scores_as_the_best_of_its_parts(spark):
     assert sorted(map(tuple, got)) == [(7, 1, 2.0), (7, 2, 3.0)]
 
 
+@pytest.mark.parametrize("block_items", [7, 1000])
+def test_pairs_by_blocks_equal_joined_pairs(spark, block_items):
+    rng = np.random.default_rng(5)
+    cells = spark.createDataFrame([(f"t{i:02d}", u, float(rng.integers(1, 5))) for i in range(30) for u in range(12) if rng.random() < 0.2],
+                                  "book_title string, user_id bigint, value double")
+    every = cells.select("book_title").distinct()
+    found = [{(r.item_a, r.item_b): round(r.similarity, 9) for r in pairs.collect()} for pairs in (
+        similarity.cosine_pairs_by_blocks(cells, "book_title", "user_id", block_items=block_items),
+        similarity.cosine_pairs(cells, "book_title", "user_id", left_items=every, right_items=every))]
+    assert found[0] == found[1] and len(found[0]) > 100
+
+
 def test_model_round_trip(spark, tmp_path):
     _, pairs = _matrix(spark, seed=2)
     model = fz.fit_svd(pairs, "user_id", "book_title", "strength", 3)
